@@ -12,9 +12,20 @@ from thermocline.sources.tables import read_table
 
 
 def pages(spark: SparkSession, root: str, product: str | None = None) -> DataFrame:
+    """Fetched pages, spread over every core when the scan yields too few partitions.
+
+    Page text work is CPU-bound regular expressions; a handful of large
+    input files would otherwise run it in a handful of tasks. When the scan
+    already has enough partitions no shuffle is added.
+    """
     use_utc(spark)
     p = read_table(spark, root, "bulletin_pages")
-    return p if product is None else p.filter(F.col("product") == product)
+    if product is not None:
+        p = p.filter(F.col("product") == product)
+    cores = spark.sparkContext.defaultParallelism
+    if p.rdd.getNumPartitions() < cores:
+        p = p.repartition(cores, "page_id")
+    return p
 
 
 def _stations(spark: SparkSession, root: str) -> DataFrame:
