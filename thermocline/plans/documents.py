@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermocline.operators import bulletins as BU
 from thermocline.operators import climate as CL
+from thermocline.operators import discussions as DI
 from thermocline.session import sized_broadcast, use_utc
 from thermocline.sources.tables import read_table
 
@@ -53,6 +54,18 @@ def stamp_bulletins(spark: SparkSession, root: str) -> DataFrame:
     return stamped(spark, root).select("page_id", "station", "issued_at_utc", "reject_reason")
 
 
+def polled(spark: SparkSession, root: str) -> DataFrame:
+    """Every polled discussion page: its issue time, or why it was rejected."""
+    c = cleaned(spark, root)
+    rejected = c.filter(F.col("reject_reason").isNotNull()).withColumn(
+        "issued_at_utc", F.lit(None).cast("timestamp"))
+    return BU.stamp_bulletins(c).unionByName(rejected)
+
+
+def discussion_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return DI.poll_statuses(polled(spark, root))
+
+
 def sections(spark: SparkSession, root: str) -> DataFrame:
     return BU.discussion_sections(stamped(spark, root))
 
