@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.functions.timeutil import iso_instant
+from thermocline.functions.timeutil import iso_instant, local_midnight
 from thermocline.operators import markets as MK
 from thermocline.operators import models as M
 from thermocline.operators import observations as O
@@ -146,3 +146,57 @@ def observation_context(spark: SparkSession, root: str) -> DataFrame:
 def route_envelopes(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return O.route_envelopes(read_table(spark, root, "obs_envelopes"))
+
+
+def _end_of_local_day(d: Column, tz: Column) -> Column:
+    """Last second of local date ``d`` in zone ``tz``."""
+    return local_midnight(F.date_add(d, 1), tz) - F.expr("INTERVAL 1 SECOND")
+
+
+def lookup_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The contract lookup as the scheduled job would have built it at the end of each event date.
+
+    Every model input is re-keyed by ``(station, event date D)``: an
+    observation joins each later event date D for which it was already known
+    (observed and landed by the end of D), and the whole model pipeline runs
+    once over those re-keyed rows, grouped by the composite key. Contracts
+    need no replication: an event dated D only ever uses collections made by
+    the end of D.
+    """
+    use_utc(spark)
+    stations = read_table(spark, root, "stations")
+    events = read_table(spark, root, "market_events")
+    contracts = read_table(spark, root, "market_contracts")
+    zones = MK.series_zones(stations)
+
+    # Contracts of each event as known at the end of its own date.
+    ev = events.withColumn("event_date", MK.event_date_of(F.col("event_ticker"))).join(zones, "series_ticker")
+    ev = ev.filter(iso_instant("collected_at_utc") <= _end_of_local_day(F.col("event_date"), F.col("time_zone")))
+    ct = (contracts.withColumn("_d", MK.event_date_of(F.col("event_ticker")))
+          .withColumn("series_ticker", F.regexp_extract("event_ticker", r"^(.*)-\d{2}[A-Z]{3}\d{2}$", 1))
+          .join(zones.select("series_ticker", "time_zone"), "series_ticker")
+          .filter(iso_instant("collected_at_utc") <= _end_of_local_day(F.col("_d"), F.col("time_zone")))
+          .drop("_d", "time_zone", "series_ticker"))
+    docs = MK.latest_documents(MK.build_event_documents(ev.drop("event_date", "station_id", "time_zone"), ct))
+    docs = docs.join(zones, "series_ticker")
+    m = F.col("m")
+    today = MK.explode_contracts(docs).select(
+        "station_id", "event_date", "event_ticker", m.ticker.alias("market_ticker"),
+        m.yes_sub_title.alias("yes_sub_title"), m.strike_type.alias("strike_type"),
+        m.floor_strike.alias("floor_strike"), m.cap_strike.alias("cap_strike"))
+
+    # Observations re-keyed by every event date by whose end they were known.
+    dates = today.select("station_id", "event_date").distinct()
+    last = dates.groupBy("station_id").agg(F.max("event_date").alias("_last"))
+    obs = staged(spark, root).join(last, "station_id")
+    obs = obs.select("*", F.explode(F.sequence("obs_date_local", "_last")).alias("event_date"))
+    obs = obs.join(dates, ["station_id", "event_date"], "left_semi")
+    end = _end_of_local_day(F.col("event_date"), F.col("time_zone"))
+    obs = obs.filter((F.col("obs_ts") <= end) & ((F.col("source") == "bootstrap") | (F.col("ingest_ts") <= end)))
+    keyed = obs.withColumn("station_id", F.concat_ws("|", "station_id", F.col("event_date").cast("string")))
+    blended = blended_h(O.intraday_progression(O.dedupe_observations(keyed.drop("event_date", "_last"))))
+    blended = (blended.withColumn("event_date", F.split("station_id", r"\|")[1].cast("date"))
+                      .withColumn("station_id", F.split("station_id", r"\|")[0]))
+    b = M._to_degrees(blended, ["station_id", "event_date", "hour_local", "bucket_id"], "hist_samples",
+                      ["temp_bucket"])
+    return today.join(b, ["station_id", "event_date"]).select(*LOOKUP_COLUMNS)
