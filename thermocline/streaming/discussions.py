@@ -34,4 +34,4 @@ def run_discussion_ingest(spark: SparkSession, source_dir: str, out_dir: str, ch
     query = (statuses.writeStream.foreachBatch(_sink(out_dir)).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/statuses")
+    return spark.read.parquet(f"{out_dir}/statuses").drop("batch")

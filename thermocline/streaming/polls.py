@@ -39,4 +39,4 @@ def run_poll_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     query = (admitted.writeStream.foreachBatch(_sink(out_dir, product))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/records")
+    return spark.read.parquet(f"{out_dir}/records").drop("batch")
