@@ -9,6 +9,7 @@ from thermocline.operators import bulletins as BU
 from thermocline.operators import climate as CL
 from thermocline.operators import discussions as DI
 from thermocline.session import sized_broadcast, use_utc
+from thermocline.sources.sinks import insert_if_absent
 from thermocline.sources.tables import read_table
 
 
@@ -117,3 +118,10 @@ def climate_values(spark: SparkSession, root: str) -> DataFrame:
 def climate_report_scrape(spark: SparkSession, root: str) -> DataFrame:
     stored, _ = CL.daily_runs(reports(spark, root))
     return stored.select(*CL.REPORT_COLUMNS)
+
+
+def run_climate_report_scrape(spark: SparkSession, root: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """Store each run's canonical report once (first write wins); return what was written and failed runs."""
+    picks, failed = CL.daily_runs(reports(spark, root))
+    written = insert_if_absent(picks.select(*CL.REPORT_COLUMNS), store, ["station", "summary_date"])
+    return written, failed

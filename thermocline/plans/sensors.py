@@ -11,6 +11,7 @@ from thermocline.operators import alerts as AL
 from thermocline.operators import observations as O
 from thermocline.operators import sensors as SN
 from thermocline.session import use_utc
+from thermocline.sources.sinks import insert_if_absent, upsert_partitions
 from thermocline.sources.tables import read_table
 
 TREND_AS_OF = "2025-11-18T22:00:00Z"
@@ -120,3 +121,19 @@ def compare_daily_highs(spark: SparkSession, root: str) -> DataFrame:
 def spike_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts from the delivery-by-delivery comparison (batch form of the alert stream)."""
     return AL.spike_alerts(compare_highs(spark, root))
+
+
+def run_day_finalize(spark: SparkSession, root: str, store_dir: str, as_of: str = FINALIZE_AS_OF) -> DataFrame:
+    """Write the final table of every finished station-day, then retire its snapshots.
+
+    Final tables replace only their own ``(station_id, obs_date_local)``
+    partitions under ``store_dir/final``. Snapshots are retired by recording
+    the day in ``store_dir/retired`` after the final write has succeeded;
+    snapshot readers skip retired days. Both steps are keyed, so a rerun with
+    the same ``as_of`` changes nothing.
+    """
+    final = sensor_day_finalize(spark, root, as_of)
+    upsert_partitions(final, f"{store_dir}/final", SN.DAY_KEY)
+    written = spark.read.parquet(f"{store_dir}/final").select(*SN.DAY_KEY).distinct()
+    insert_if_absent(written.withColumn("retired_as_of", F.lit(as_of)), f"{store_dir}/retired", SN.DAY_KEY)
+    return spark.read.parquet(f"{store_dir}/final")
