@@ -142,3 +142,37 @@ def weight_in_tenths(weight: float) -> int:
     if abs(t - weight * 10) > 1e-9:
         raise ValueError("blend weight must be a multiple of 0.1")
     return int(t)
+
+
+def blended_model_h(deltas: DataFrame, days: int = 7, recent_min: int = 5, edges: tuple[int, int] = (60, 70),
+                    bucket_min: int = 10, weight_tenths: int = 3, approx: bool = False) -> DataFrame:
+    """The blended bucket model in one aggregation pass over the progression rows.
+
+    The full-history hour model, the recent hour model and the bucket model
+    are three grouping sets of one aggregate, so the deduplicated progression
+    is scanned and shuffled once (partial aggregation happens before the
+    shuffle). Only the per-station latest date is a separate, tiny aggregate.
+    """
+    latest = deltas.groupBy("station_id").agg(F.max("obs_date_local").alias("_latest"))
+    rows = (deltas.join(latest, "station_id")
+            .withColumn("_recent", F.col("obs_date_local") >= F.date_sub("_latest", days))
+            .withColumn("bucket_id", bucket_id(F.col("running_max_f_h"), edges))
+            .select("station_id", "hour_local", "_recent", "bucket_id", "remaining_h"))
+    keys = ["station_id", "hour_local", "_recent", "bucket_id"]
+    agg = rows.groupingSets(
+        [["station_id", "hour_local"], ["station_id", "hour_local", "_recent"],
+         ["station_id", "hour_local", "bucket_id"]], *keys).agg(
+        F.grouping_id().alias("_set"), F.count("*").alias("n"), F.sum("remaining_h").alias("_sum_h"),
+        _quantiles(F.col("remaining_h"), approx).alias("_q"))
+    stats = agg.select(*keys, "_set", "n", N.div_half_away("_sum_h", "n").alias("avg_h"),
+                       *[F.round(F.col("_q")[i], 0).cast("long").alias(name)
+                         for i, name in enumerate(("p25_h", "median_h", "p75_h"))])
+    hist = stats.filter(F.col("_set") == 3).select("station_id", "hour_local", "avg_h", "p25_h", "median_h",
+                                                   "p75_h", F.col("n").alias("samples"))
+    recent = stats.filter((F.col("_set") == 1) & F.col("_recent") & (F.col("n") >= recent_min)).select(
+        "station_id", "hour_local", "avg_h", "p25_h", "median_h", "p75_h", F.col("n").alias("samples"))
+    buckets = (stats.filter((F.col("_set") == 2) & (F.col("n") >= bucket_min))
+               .select("station_id", "hour_local", "bucket_id", "avg_h", "p25_h", "median_h", "p75_h",
+                       F.col("n").alias("hist_samples"))
+               .withColumn("temp_bucket", bucket_label(F.col("bucket_id"), edges)))
+    return blend_model_h(buckets, recency_shift_h(hist, recent), weight_tenths)

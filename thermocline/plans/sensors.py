@@ -18,16 +18,23 @@ TREND_AS_OF = "2025-11-18T22:00:00Z"
 FINALIZE_AS_OF = "2025-11-19T08:30:00Z"
 
 
-def localized(spark: SparkSession, root: str, as_of: Column | None = None) -> DataFrame:
+# A local day starts at most this long before any moment of it in any zone
+# (24 hours plus the widest zone offset); files named earlier hold no reading of it.
+TODAY_LOOKBACK_HOURS = 40
+
+
+def localized(spark: SparkSession, root: str, as_of: Column | None = None,
+              lookback_hours: int | None = None) -> DataFrame:
     use_utc(spark)
     readings = read_table(spark, root, "sensor_readings")
     if as_of is not None:
-        readings = SN.available_by(readings, as_of)
+        readings = SN.available_by(readings, as_of, lookback_hours)
     return SN.localize_readings(SN.normalize_sensor_units(readings), read_table(spark, root, "stations"))
 
 
-def day_tables(spark: SparkSession, root: str, as_of: Column | None = None) -> DataFrame:
-    return SN.merge_snapshots(localized(spark, root, as_of))
+def day_tables(spark: SparkSession, root: str, as_of: Column | None = None,
+               lookback_hours: int | None = None) -> DataFrame:
+    return SN.merge_snapshots(localized(spark, root, as_of, lookback_hours))
 
 
 def normalize_sensor_units(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +67,7 @@ def _local_today(stations: DataFrame, as_of: Column) -> DataFrame:
 def trend_summary(spark: SparkSession, root: str, as_of: str = TREND_AS_OF, n: int = 12) -> DataFrame:
     """Per station: the latest usable reading, today's high and the last ``n`` temperatures."""
     t = iso_instant(F.lit(as_of))
-    days = day_tables(spark, root, t)
+    days = day_tables(spark, root, t, TODAY_LOOKBACK_HOURS)
     today = F.broadcast(_local_today(read_table(spark, root, "stations"), t))
     days = days.join(today, "station_id").filter(F.col("obs_date_local") == F.col("_today")).drop("_today")
     return SN.trend_summary(days, n).select(

@@ -89,11 +89,8 @@ def blend_model(spark: SparkSession, root: str, weight: float = 0.3) -> DataFram
 
 def blended_h(prog: DataFrame, approx: bool = False, days: int = 7, recent_min: int = 5,
               edges: tuple[int, int] = (60, 70), bucket_min: int = 10, weight: float = 0.3) -> DataFrame:
-    """The blended bucket model (hundredths) from progression rows."""
-    shift = M.recency_shift_h(M.hour_model_h(prog, approx),
-                              M.recent_hour_model_h(prog, days, recent_min, approx))
-    return M.blend_model_h(M.bucket_model_h(prog, edges, bucket_min, approx), shift,
-                           M.weight_in_tenths(weight))
+    """The blended bucket model (hundredths) from progression rows, in one aggregation pass."""
+    return M.blended_model_h(prog, days, recent_min, edges, bucket_min, M.weight_in_tenths(weight), approx)
 
 
 def lookup_contracts(events: DataFrame, contracts: DataFrame, stations: DataFrame,
