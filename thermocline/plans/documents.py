@@ -39,8 +39,13 @@ def extract_preformatted(spark: SparkSession, root: str) -> DataFrame:
     return BU.extract_preformatted(pages(spark, root)).select("page_id", "has_pre", "text")
 
 
+def discussions(spark: SparkSession, root: str) -> DataFrame:
+    """Every discussion page with its cleaning, issue time and sections (each computed once)."""
+    return BU.discussion_fields(pages(spark, root, "AFD"))
+
+
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return BU.clean_bulletins(pages(spark, root, "AFD"))
+    return discussions(spark, root).withColumnRenamed("clean_reason", "reject_reason")
 
 
 def clean_bulletins(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +53,8 @@ def clean_bulletins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamped(spark: SparkSession, root: str) -> DataFrame:
-    return BU.stamp_bulletins(cleaned(spark, root))
+    d = discussions(spark, root).filter(F.col("clean_reason").isNull())
+    return d.withColumn("reject_reason", F.col("stamp_reason"))
 
 
 def stamp_bulletins(spark: SparkSession, root: str) -> DataFrame:
@@ -57,10 +63,7 @@ def stamp_bulletins(spark: SparkSession, root: str) -> DataFrame:
 
 def polled(spark: SparkSession, root: str) -> DataFrame:
     """Every polled discussion page: its issue time, or why it was rejected."""
-    c = cleaned(spark, root)
-    rejected = c.filter(F.col("reject_reason").isNotNull()).withColumn(
-        "issued_at_utc", F.lit(None).cast("timestamp"))
-    return BU.stamp_bulletins(c).unionByName(rejected)
+    return discussions(spark, root).withColumn("reject_reason", F.coalesce("clean_reason", "stamp_reason"))
 
 
 def discussion_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +71,8 @@ def discussion_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sections(spark: SparkSession, root: str) -> DataFrame:
-    return BU.discussion_sections(stamped(spark, root))
+    d = discussions(spark, root).filter(F.col("clean_reason").isNull() & F.col("stamp_reason").isNull())
+    return d.withColumn("reject_reason", F.col("section_reason"))
 
 
 def discussion_sections(spark: SparkSession, root: str) -> DataFrame:
