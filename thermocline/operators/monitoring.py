@@ -26,7 +26,8 @@ def hourly_fleet_status(metrics: DataFrame, threshold: float = 85.0) -> DataFram
     hour to the last sample's hour. The last-hour bound is a one-row global
     aggregate joined on a constant key.
     """
-    samples = metrics.dropDuplicates().withColumn("check_ts", hour_ceiling("ts"))
+    # Identical repeated rows need no dedupe: the ordering below ties them and either one wins.
+    samples = metrics.withColumn("check_ts", hour_ceiling("ts"))
     bound = F.broadcast(metrics.agg(F.date_trunc("hour", F.max("ts")).alias("_last_check"))
                         .withColumn("_k", F.lit(1)))
     samples = (samples.withColumn("_k", F.lit(1)).join(bound, "_k")

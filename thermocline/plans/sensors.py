@@ -10,7 +10,7 @@ from thermocline.functions.timeutil import iso_instant, local_wall
 from thermocline.operators import alerts as AL
 from thermocline.operators import observations as O
 from thermocline.operators import sensors as SN
-from thermocline.session import use_utc
+from thermocline.session import sized_broadcast, use_utc
 from thermocline.sources.sinks import insert_if_absent, upsert_partitions
 from thermocline.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def trend_summary(spark: SparkSession, root: str, as_of: str = TREND_AS_OF, n: i
     """Per station: the latest usable reading, today's high and the last ``n`` temperatures."""
     t = iso_instant(F.lit(as_of))
     days = day_tables(spark, root, t, TODAY_LOOKBACK_HOURS)
-    today = F.broadcast(_local_today(read_table(spark, root, "stations"), t))
+    today = sized_broadcast(_local_today(read_table(spark, root, "stations"), t))
     days = days.join(today, "station_id").filter(F.col("obs_date_local") == F.col("_today")).drop("_today")
     return SN.trend_summary(days, n).select(
         "station_id", "obs_date_local", "latest_valid", "latest_temp_f", "day_high_f", "recent_temps_f")
@@ -83,7 +83,7 @@ def sensor_day_finalize(spark: SparkSession, root: str, as_of: str = FINALIZE_AS
     """Final day tables of every station's local days before its local date of ``as_of``."""
     t = iso_instant(F.lit(as_of))
     days = day_tables(spark, root, t)
-    today = F.broadcast(_local_today(read_table(spark, root, "stations"), t))
+    today = sized_broadcast(_local_today(read_table(spark, root, "stations"), t))
     return (days.join(today, "station_id").filter(F.col("obs_date_local") < F.col("_today"))
                 .select(*SN.DAY_KEY, "valid", "temp_f", "source_file"))
 
