@@ -13,7 +13,8 @@ from thermocline.sources.sinks import insert_if_absent
 from thermocline.sources.tables import read_table
 
 
-def pages(spark: SparkSession, root: str, product: str | None = None) -> DataFrame:
+def pages(spark: SparkSession, root: str, product: str | None = None,
+          page_ids: DataFrame | None = None) -> DataFrame:
     """Fetched pages, spread over every core when the scan yields too few partitions.
 
     Page text work is CPU-bound regular expressions; a handful of large
@@ -24,6 +25,8 @@ def pages(spark: SparkSession, root: str, product: str | None = None) -> DataFra
     p = read_table(spark, root, "bulletin_pages")
     if product is not None:
         p = p.filter(F.col("product") == product)
+    if page_ids is not None:
+        p = p.join(page_ids.select("page_id").distinct(), "page_id", "left_semi")
     cores = spark.sparkContext.defaultParallelism
     if p.rdd.getNumPartitions() < cores:
         p = p.repartition(cores, "page_id")
@@ -39,9 +42,9 @@ def extract_preformatted(spark: SparkSession, root: str) -> DataFrame:
     return BU.extract_preformatted(pages(spark, root)).select("page_id", "has_pre", "text")
 
 
-def discussions(spark: SparkSession, root: str) -> DataFrame:
-    """Every discussion page with its cleaning, issue time and sections (each computed once)."""
-    return BU.discussion_fields(pages(spark, root, "AFD"))
+def discussions(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
+    """Every discussion page (or those in ``page_ids``) with its cleaning, issue time and sections."""
+    return BU.discussion_fields(pages(spark, root, "AFD", page_ids))
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +55,8 @@ def clean_bulletins(spark: SparkSession, root: str) -> DataFrame:
     return cleaned(spark, root).select("page_id", "station", "fetched_at", "text", "reject_reason")
 
 
-def stamped(spark: SparkSession, root: str) -> DataFrame:
-    d = discussions(spark, root).filter(F.col("clean_reason").isNull())
+def stamped(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
+    d = discussions(spark, root, page_ids).filter(F.col("clean_reason").isNull())
     return d.withColumn("reject_reason", F.col("stamp_reason"))
 
 
@@ -70,8 +73,8 @@ def discussion_ingest(spark: SparkSession, root: str) -> DataFrame:
     return DI.poll_statuses(polled(spark, root))
 
 
-def sections(spark: SparkSession, root: str) -> DataFrame:
-    d = discussions(spark, root).filter(F.col("clean_reason").isNull() & F.col("stamp_reason").isNull())
+def sections(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
+    d = discussions(spark, root, page_ids).filter(F.col("clean_reason").isNull() & F.col("stamp_reason").isNull())
     return d.withColumn("reject_reason", F.col("section_reason"))
 
 
@@ -79,9 +82,9 @@ def discussion_sections(spark: SparkSession, root: str) -> DataFrame:
     return sections(spark, root).select("page_id", "short_term", "aviation", "reject_reason")
 
 
-def filtered_sections(spark: SparkSession, root: str) -> DataFrame:
+def filtered_sections(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
     """Accepted discussions with both sections and their station-relevant parts."""
-    s = sections(spark, root).filter(F.col("reject_reason").isNull()).join(_stations(spark, root), "station")
+    s = sections(spark, root, page_ids).filter(F.col("reject_reason").isNull()).join(_stations(spark, root), "station")
     return BU.station_blocks(BU.filter_relevant_lines(s))
 
 

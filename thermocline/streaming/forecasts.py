@@ -1,7 +1,8 @@
 """Streaming forecast recommendations: each stored discussion becomes a checked, priced forecast.
 
 The source is the status files written by the discussion ingest. For every
-page stored in a micro-batch the runner records the outcome (recommended
+page stored in a micro-batch (and reading only those pages and their replies)
+the runner records the outcome (recommended
 with its reply, or the first failing stage), upserts the audit snapshot of
 recommended pages by target date and page, and writes one outbox message per
 recommendation keyed by page. Model replies are read from the persisted
@@ -22,10 +23,11 @@ from thermocline.sources.sinks import upsert_partitions
 def _sink(spark: SparkSession, root: str, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = batch.filter(F.col("status") == "stored").select("page_id", "station", "issued_at_utc")
-        recs = FP.recommendations(spark, root, stored)
+        ids = stored.select("page_id")
+        recs = FP.recommendations(spark, root, stored, ids)
         recs.write.mode("overwrite").parquet(f"{out_dir}/recommendations/batch={batch_id}")
         chosen = recs.filter(F.col("outcome") == "recommended").select("page_id", "reply_id")
-        snaps = FP.forecast_snapshots(spark, root).join(chosen, ["page_id", "reply_id"], "left_semi")
+        snaps = FP.forecast_snapshots(spark, root, ids).join(chosen, ["page_id", "reply_id"], "left_semi")
         upsert_partitions(snaps, f"{out_dir}/snapshots", ["target_event_date", "page_id"])
         text = F.concat(F.lit("Forecast for "), F.col("station"), F.lit(" from discussion "),
                         F.col("page_id").cast("string"), F.lit(": target "),
