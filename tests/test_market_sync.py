@@ -64,3 +64,18 @@ def test_sync_small_case(spark):
     # 20th stays at its first version: the 21st finalized first, freezing it; the 19th is an old gap.
     assert got == {"S-25OCT20": "2025-10-20T10:00:00Z", "S-25OCT21": "2025-10-21T10:00:00Z",
                    "S-25OCT22": "2025-10-22T10:00:00Z"}
+
+
+def test_daily_runs_build_the_same_store(spark, root_small, scratch):
+    from thermocline.plans import ingest
+    docs = MP.documents(spark, root_small)
+    days = sorted(r[0] for r in docs.select(F.to_date("collected_ts")).distinct().collect() if r[0] is not None)
+    store = f"{scratch}/store"
+    for d in days:
+        ingest.run_metadata_sync(spark, root_small, store, d.isoformat())
+    again = ingest.run_metadata_sync(spark, root_small, store, days[-1].isoformat()).count()
+    got = {r.event_ticker: r.collected_at_utc for r in spark.read.parquet(store).collect()}
+    want = {r.event_ticker: r.collected_at_utc for r in MP.market_metadata_sync(spark, root_small).collect()}
+    assert got == want and again >= 0
+    rejected = spark.read.parquet(f"{store}_rejected")
+    assert rejected.count() == docs.filter(F.col("event_date").isNull()).count()

@@ -11,7 +11,7 @@ from thermocline.plans import markets as MP
 from thermocline.session import use_utc, work_dir
 from thermocline.sources import fetch as FE
 from thermocline.sources.lake import catalog_partitions as catalog
-from thermocline.sources.sinks import upsert_partitions
+from thermocline.sources.sinks import insert_if_absent, read_if_exists, upsert_partitions
 from thermocline.sources.tables import read_table
 
 EVENTS_PER_PAGE = 200
@@ -82,3 +82,40 @@ def catalog_partitions(spark: SparkSession, root: str) -> DataFrame:
     store = work_dir(spark, "event-store")
     store_event_documents(MP.market_metadata_sync(spark, root), store)
     return catalog(spark, store)
+
+
+def run_metadata_sync(spark: SparkSession, root: str, store: str, run_date: str) -> DataFrame:
+    """One daily sync run: write the run's collections that may still change, return what it wrote.
+
+    Reads the collections made on ``run_date`` (UTC) and the current store.
+    Per series a collection is written when the store holds nothing for the
+    series, when its date is after the latest stored date, or when its date is
+    in the store's refresh frontier; within the run the later collection
+    wins. Written documents replace only their own ``(series, event date)``
+    partitions, so rerunning a run writes the same partitions again and
+    changes nothing. Collections whose ticker has no valid date are recorded
+    once in ``store_rejected``.
+    """
+    docs = MP.documents(spark, root).withColumn("run_date", F.to_date("collected_ts"))
+    run = docs.filter(F.col("run_date") == F.lit(run_date).cast("date"))
+    rejected = run.filter(F.col("event_date").isNull()).select(
+        "series_ticker", "event_ticker", "collected_at_utc", F.lit("unparsable_date").alias("reject_reason"))
+    insert_if_absent(rejected, f"{store.rstrip('/')}_rejected", ["event_ticker", "collected_at_utc"])
+    run = MK.latest_documents(run.filter(F.col("event_date").isNotNull()))
+    cols = [*MK.DOCUMENT_COLUMNS, "collected_ts", "contracts"]
+    stored = read_if_exists(spark, store)
+    if stored is None:
+        written = run
+    else:
+        latest = stored.groupBy("series_ticker").agg(F.max("event_date").alias("_latest"))
+        frontier = MK.refresh_frontier(stored).withColumn("_refresh", F.lit(True))
+        j = (run.join(latest, "series_ticker", "left")
+             .join(frontier, ["series_ticker", "event_date"], "left"))
+        written = j.filter(F.col("_latest").isNull() | (F.col("event_date") > F.col("_latest"))
+                           | F.col("_refresh").isNotNull())
+    written = written.select(*cols)
+    staging = work_dir(spark, "metadata-run")
+    written.write.parquet(staging)
+    out = spark.read.parquet(staging)
+    upsert_partitions(out, store, ["series_ticker", "event_date"])
+    return out
