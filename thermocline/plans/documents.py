@@ -48,7 +48,7 @@ def discussions(spark: SparkSession, root: str, page_ids: DataFrame | None = Non
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return discussions(spark, root).withColumnRenamed("clean_reason", "reject_reason")
+    return BU.clean_bulletins(pages(spark, root, "AFD"))
 
 
 def clean_bulletins(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +56,7 @@ def clean_bulletins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamped(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
-    d = discussions(spark, root, page_ids).filter(F.col("clean_reason").isNull())
-    return d.withColumn("reject_reason", F.col("stamp_reason"))
+    return BU.stamp_bulletins(pages(spark, root, "AFD", page_ids))
 
 
 def stamp_bulletins(spark: SparkSession, root: str) -> DataFrame:
@@ -74,8 +73,7 @@ def discussion_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sections(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
-    d = discussions(spark, root, page_ids).filter(F.col("clean_reason").isNull() & F.col("stamp_reason").isNull())
-    return d.withColumn("reject_reason", F.col("section_reason"))
+    return BU.discussion_sections(pages(spark, root, "AFD", page_ids))
 
 
 def discussion_sections(spark: SparkSession, root: str) -> DataFrame:

@@ -26,11 +26,9 @@ def run_discussion_ingest(spark: SparkSession, source_dir: str, out_dir: str, ch
     """Process every page file now in ``source_dir``; return all statuses so far."""
     pages = (spark.readStream.schema(BULLETIN_PAGES).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source_dir).filter(F.col("product") == "AFD"))
-    c = BU.clean_bulletins(pages)
-    accepted = BU.stamp_bulletins(c)
-    rejected = c.filter(F.col("reject_reason").isNotNull()).withColumn(
-        "issued_at_utc", F.lit(None).cast("timestamp"))
-    statuses = DI.poll_statuses_stream(accepted.unionByName(rejected))
+    polled = BU.discussion_fields(pages).withColumn(
+        "reject_reason", F.coalesce(F.col("clean_reason"), F.col("stamp_reason")))
+    statuses = DI.poll_statuses_stream(polled)
     query = (statuses.writeStream.foreachBatch(_sink(out_dir)).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
