@@ -66,13 +66,11 @@ def build_event_documents(events: DataFrame, contracts: DataFrame) -> DataFrame:
     fin = F.forall("contracts", lambda c: F.coalesce(F.lower(c["status"]) == "finalized", F.lit(False)))
     winner = F.get(F.filter("contracts", lambda c: F.coalesce(F.lower(c["result"]) == "yes",
                                                               F.lit(False))), 0)
+    subtitle = F.coalesce(F.nullif(F.col("_win.subtitle"), F.lit("")), F.col("_win.yes_sub_title"))
     return (d.withColumn("all_markets_finalized", (F.col("contract_count") > 0) & fin)
              .withColumn("_win", winner)
              .withColumn("winning_market_ticker", F.col("_win.ticker"))
-             .withColumn("winning_market_subtitle",
-                         F.coalesce(F.nullif(F.col("_win.subtitle"), F.lit("")), F.col("_win.yes_sub_title")))
-             .withColumn("winning_market_subtitle",
-                         F.when(F.col("_win").isNotNull(), F.col("winning_market_subtitle")))
+             .withColumn("winning_market_subtitle", F.when(F.col("_win").isNotNull(), subtitle))
              .drop("_win")
              .withColumn("collected_ts", iso_instant("collected_at_utc")))
 
