@@ -42,19 +42,31 @@ def poll_records(envelopes: DataFrame, product: str) -> DataFrame:
 
 
 def admit_new_records(records: DataFrame) -> DataFrame:
-    """Batch form: the records each poll admits (see module notes)."""
-    polls = records.groupBy("station", "file_path", "ingest_ts").agg(F.max("record_ts").alias("_poll_max"))
-    order = Window.partitionBy("station").orderBy("ingest_ts", "file_path")
-    polls = (polls.withColumn("_seq", F.row_number().over(order))
-                  .withColumn("_mark", F.max("_poll_max").over(
-                      order.rowsBetween(Window.unboundedPreceding, -1))))
-    r = records.join(polls.select("station", "file_path", "_seq", "_mark"), ["station", "file_path"])
-    first = r.groupBy("station", "record_id").agg(F.min("_seq").alias("_first"))
+    """Batch form: the records each poll admits (see module notes).
+
+    The mark before a poll is the newest record time of all earlier polls of
+    its station, computed in two levels so no window spans a station's whole
+    history of polls: the newest time of each earlier landing day (one row per
+    station and day), then of earlier polls the same day. A record at the mark
+    is new when this poll is the first, in landing order, to carry its id.
+    """
+    polls = (records.groupBy("station", "file_path", "ingest_ts").agg(F.max("record_ts").alias("_poll_max"))
+             .withColumn("_day", F.to_date("ingest_ts"))
+             .withColumn("_order", F.struct("ingest_ts", "file_path")))
+    days = polls.groupBy("station", "_day").agg(F.max("_poll_max").alias("_day_max"))
+    earlier_days = Window.partitionBy("station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before_day", F.max("_day_max").over(earlier_days)).drop("_day_max")
+    same_day = (Window.partitionBy("station", "_day").orderBy("ingest_ts", "file_path")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    polls = (polls.join(days, ["station", "_day"])
+             .withColumn("_mark", F.greatest(F.col("_before_day"), F.max("_poll_max").over(same_day))))
+    r = records.join(polls.select("station", "file_path", "_order", "_mark"), ["station", "file_path"])
+    first = r.groupBy("station", "record_id").agg(F.min("_order").alias("_first"))
     r = r.join(first, ["station", "record_id"])
     admitted = (F.col("_mark").isNull()
                 | (F.col("record_ts") > F.col("_mark"))
-                | ((F.col("record_ts") == F.col("_mark")) & (F.col("_first") == F.col("_seq"))))
-    return r.filter(admitted).drop("_seq", "_mark", "_first")
+                | ((F.col("record_ts") == F.col("_mark")) & (F.col("_first") == F.col("_order"))))
+    return r.filter(admitted).drop("_order", "_mark", "_first")
 
 
 def metar_columns(admitted: DataFrame) -> DataFrame:
