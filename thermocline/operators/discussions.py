@@ -21,14 +21,23 @@ STATUS_COLUMNS = ["page_id", "station", "fetched_at", "issued_at_utc", "status",
 
 
 def poll_statuses(stamped_all: DataFrame) -> DataFrame:
-    """``stamped_all``: every polled page with ``issued_at_utc`` or a ``reject_reason``."""
-    ok = stamped_all.filter(F.col("reject_reason").isNull())
-    w = Window.partitionBy("station").orderBy("fetched_at", "page_id")
-    prev = F.lag("issued_at_utc").over(w)
-    accepted = ok.withColumn("status", F.when(prev.isNull() | (prev != F.col("issued_at_utc")), "stored")
-                             .otherwise("unchanged"))
+    """``stamped_all``: every polled page with ``issued_at_utc`` or a ``reject_reason``.
+
+    The previous accepted issue time comes in two levels, so no window spans a
+    station's whole history: the previous page the same fetch day, else the
+    last page of the latest earlier day (one row per station and day).
+    """
+    ok = stamped_all.filter(F.col("reject_reason").isNull()).withColumn("_day", F.to_date("fetched_at"))
+    days = ok.groupBy("station", "_day").agg(
+        F.max_by("issued_at_utc", F.struct("fetched_at", "page_id")).alias("_last"))
+    days = days.withColumn("_prev_day", F.lag("_last").over(Window.partitionBy("station").orderBy("_day")))
+    same_day = Window.partitionBy("station", "_day").orderBy("fetched_at", "page_id")
+    prev = F.coalesce(F.lag("issued_at_utc").over(same_day), F.col("_prev_day"))
+    accepted = (ok.join(days.select("station", "_day", "_prev_day"), ["station", "_day"])
+                .withColumn("status", F.when(prev.isNull() | (prev != F.col("issued_at_utc")), "stored")
+                            .otherwise("unchanged")))
     rejected = stamped_all.filter(F.col("reject_reason").isNotNull()).withColumn("status", F.lit("rejected"))
-    return accepted.unionByName(rejected).select(*STATUS_COLUMNS)
+    return accepted.select(*STATUS_COLUMNS).unionByName(rejected.select(*STATUS_COLUMNS))
 
 
 STATUS_SCHEMA = T.StructType([
