@@ -61,3 +61,22 @@ def test_documents_reader(spark, scratch):
     open(f"{scratch}/docs/latest.marker", "w").write(str(dt.date.today()))
     got = lake.read_documents(spark, f"{scratch}/docs", "*.txt").collect()
     assert len(got) == 1 and got[0].text.startswith("FXUS66")
+
+
+def test_json_lake_aligns_columns(spark, scratch):
+    import json
+    import os
+
+    from thermocline.schemas import OBS_ENVELOPES
+    os.makedirs(f"{scratch}/lake/a", exist_ok=True)
+    os.makedirs(f"{scratch}/lake/b", exist_ok=True)
+    # Made-up envelope files: the second has no request_url and an extra field.
+    with open(f"{scratch}/lake/a/one.json", "w") as fh:
+        json.dump({"file_path": "a", "source": "obs", "product": "METAR", "request_url": "u",
+                   "records": [{"icaoId": "QAAA", "obsTime": 1, "temp": 2.5}]}, fh)
+    with open(f"{scratch}/lake/b/two.json", "w") as fh:
+        json.dump({"file_path": "b", "source": "obs", "product": "TAF", "extra": 1, "records": []}, fh)
+    rows = {r.file_path: r for r in lake.read_json_lake(
+        spark, [f"{scratch}/lake/a/*.json", f"{scratch}/lake/b/*.json"], OBS_ENVELOPES).collect()}
+    assert rows["a"].records[0].temp == 2.5 and rows["b"].request_url is None
+    assert rows["b"].source_file.endswith("two.json")
