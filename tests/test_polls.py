@@ -71,3 +71,14 @@ def test_stream_equals_batch_across_restart(spark, root_small, scratch):
     got = sorted((r.file_path, r.record_pos) for r in streamed.collect())
     want = sorted((r.file_path, r.record_pos) for r in PP.metar_poll_ingest(spark, root_small).collect())
     assert got == want and got
+
+
+def test_envelopes_hold_admitted_records_oldest_first(spark, root_small):
+    env = spark.read.schema(OBS_ENVELOPES).parquet(f"{root_small}/obs_envelopes.parquet")
+    admitted = P.admit_new_records(P.poll_records(env, "metar"))
+    per_poll = {r.file_path: r["count"] for r in admitted.groupBy("file_path").count().collect()}
+    landed = P.envelopes_of(admitted, "metar").collect()
+    assert {r.source_poll: r.new_record_count for r in landed} == per_poll
+    for r in landed:
+        times = [x.reportTime for x in r.records]
+        assert times == sorted(times)
