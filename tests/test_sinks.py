@@ -80,3 +80,18 @@ def test_json_lake_aligns_columns(spark, scratch):
         spark, [f"{scratch}/lake/a/*.json", f"{scratch}/lake/b/*.json"], OBS_ENVELOPES).collect()}
     assert rows["a"].records[0].temp == 2.5 and rows["b"].request_url is None
     assert rows["b"].source_file.endswith("two.json")
+
+
+def test_snapshot_reader_cleans_values(spark, scratch):
+    import os
+    d = f"{scratch}/snaps/station_id=QAAA/obs_date_local=2025-11-03/snapshot=s1"
+    os.makedirs(d, exist_ok=True)
+    # Made-up snapshot with padded, fractional, blank and broken values, plus a state file to skip.
+    with open(f"{d}/part.csv", "w") as fh:
+        fh.write("valid,temp_f\n11/3/2025 07:05, 71.9 \n11/3/2025 07:10,\n11/3/2025 07:15,abc\n11/3/2025 07:20,68\n")
+    with open(f"{scratch}/snaps/state.json", "w") as fh:
+        fh.write("{}")
+    rows = sorted((r.valid.minute, r.temp_f, r.obs_date_local) for r in
+                  lake.read_snapshot_csv(spark, f"{scratch}/snaps").collect())
+    day = dt.date(2025, 11, 3)
+    assert rows == [(5, 71, day), (10, None, day), (15, None, day), (20, 68, day)]
