@@ -25,7 +25,8 @@ HIDDEN, FEATURES = 8, 4
 WORD_ROWS, CHAR_BITS = 1 << 16, 17
 GRAMS = (4, 6, 8)
 BATCH = 2048
-LEAST_TEXTS = 8
+LEAST_TEXTS = 4
+NEUTRAL_TEXTS = 10
 
 Weights = dict[str, np.ndarray]
 
@@ -166,23 +167,28 @@ def first_weights(given: Inputs, labels: np.ndarray, draw: np.random.Generator)
     """Small random weights, and the evidence of words and byte sequences, which training leaves as it is.
 
     Evidence is the logarithm of how much likelier a toxic text is to hold the row
-    than a clean one. What fewer than ``LEAST_TEXTS`` texts hold has none.
+    than a clean one, drawn towards none as if ``NEUTRAL_TEXTS`` more texts held it
+    without a difference. What fewer than ``LEAST_TEXTS`` texts hold has none.
     """
     small = lambda *shape: (draw.standard_normal(shape) * 0.3).astype(np.float32)
     filled = given.window.reshape(-1) < len(given.word)
     pairs = np.unique(np.repeat(given.text, WINDOW)[filled] * len(given.word) + given.window.reshape(-1)[filled])
     texts, numbers = pairs // max(len(given.word), 1), pairs % max(len(given.word), 1)
-    chars, size = chars_of(given, numbers)
+    seen = {"word": np.zeros((2, WORD_ROWS), np.int64), "char": np.zeros((2, 1 << CHAR_BITS), np.int64)}
+    for text in np.unique(texts[labels[texts] >= 0]):
+        own = numbers[slice(*np.searchsorted(texts, (text, text + 1)))]
+        seen["word"][labels[text], np.unique(given.word[own])] += 1
+        seen["char"][labels[text], np.unique(chars_of(given, own)[0])] += 1
 
-    def evidence(texts: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-        pairs = np.unique(texts * n + rows)
-        toxic, rows = labels[pairs // n] == 1, pairs % n
-        yes, no = (np.bincount(rows[side], minlength=n) / max((labels == k).sum(), 1) * len(labels) / 2 for k, side in ((1, toxic), (0, ~toxic)))
-        return np.where(np.bincount(rows, minlength=n) < LEAST_TEXTS, 0, np.log((yes + 3) / (no + 3))).astype(np.float32)
+    clean, toxic = (max((labels == k).sum(), 1) / max((labels >= 0).sum(), 1) for k in (0, 1))
 
-    char = evidence(np.repeat(texts, size), chars, 1 << CHAR_BITS)
+    def evidence(no: np.ndarray, yes: np.ndarray) -> np.ndarray:
+        ratio = (yes / toxic + NEUTRAL_TEXTS) / (no / clean + NEUTRAL_TEXTS)
+        return np.where(no + yes < LEAST_TEXTS, 0, np.log(ratio)).astype(np.float32)
+
+    char = evidence(*seen["char"])
     char[0] = 0
-    return {"word": evidence(texts, given.word[numbers], WORD_ROWS), "char": char,
+    return {"word": evidence(*seen["word"]), "char": char,
             "input": small(2, FEATURES, 3 * HIDDEN), "gate": np.zeros((2, 3 * HIDDEN), np.float32),
             "state": small(2, HIDDEN, 3 * HIDDEN), "attention": small(2 * HIDDEN), "out": small(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
 
@@ -193,7 +199,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 5, steps: int = 40,
     Each round picks the worst window of every toxic text as an example of
     toxicity, and the worst and random others of clean texts as counterexamples.
     A fifth of the texts only serves to set the bias, so that a score of 0.5 parts
-    toxic from clean texts with the fewest errors, both kinds counting alike.
+    toxic from clean texts; the share of clean texts called toxic counts four times.
     """
     draw = np.random.default_rng(seed)
     truth = np.array(labels)
@@ -239,7 +245,7 @@ def join(slices: list[Inputs]) -> Inputs:
 
 
 def best_cut(logits: np.ndarray, truth: np.ndarray) -> float:
-    """The value midway in the widest gap among those that part the classes with the least balanced error."""
+    """The value midway in the widest gap among those that part the classes with the least error, false alarms counting four times."""
     usable = np.isfinite(logits)
     logits, truth = logits[usable], truth[usable]
     if not len(truth) or truth.min() == truth.max():
@@ -248,7 +254,7 @@ def best_cut(logits: np.ndarray, truth: np.ndarray) -> float:
     values, toxic = logits[order], truth[order] == 1
     missed = np.cumsum(toxic)[:-1] / toxic.sum()
     false = 1 - np.cumsum(~toxic)[:-1] / (~toxic).sum()
-    errors = missed + false
+    errors = missed + 4 * false
     gaps = np.where(errors <= errors.min() + 1e-9, np.diff(values), -1)
     k = int(gaps.argmax())
     return float((values[k] + values[k + 1]) / 2)
@@ -263,15 +269,17 @@ def score_texts(w: Weights, texts: list[str | None]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -700, 700)))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 1000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> DataFrame:
     """Add score (0 to 1) and predicted (1 from 0.5 on), from whole texts.
 
-    ``labelled`` (text, toxic 0 or 1) teaches the network; about ``per_label`` texts of
-    each label are used, all where there are fewer. Null and wordless texts score 0.
-    If only one label occurs, that is what every other text gets.
+    ``labels`` (doc_id, toxic 0 or 1) marks some documents, and the network learns from
+    about ``per_label`` of each label, or all where there are fewer. Those ids are drawn
+    first, so only their texts move. Null and wordless texts score 0. If only one label
+    occurs, that is what every other text gets.
     """
-    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)").distinct()
-    rows = sorted(map(tuple, sample_by_group(known, "toxic", per_label, "text").collect()), key=lambda r: hash_order(r[0]))
+    drawn = sample_by_group(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)"), "toxic", per_label, "doc_id")
+    known = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+    rows = sorted({row["text"]: row["toxic"] for row in known.orderBy("doc_id").collect()}.items(), key=lambda r: zlib.crc32(r[0].encode()))
     model = docs.sparkSession.sparkContext.broadcast(train([r[0] for r in rows], [r[1] for r in rows]))
 
     @F.pandas_udf("double")
@@ -282,17 +290,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 1000)
     return replace_columns(scored, predicted=(F.col("score") >= 0.5).cast("int"))
 
 
-def hash_order(text: str) -> int:
-    return zlib.crc32(text.encode("utf-8", "surrogatepass"))
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of labelled documents that are not held out."""
-    return docs.select("doc_id", "text").where(~is_held_out()).join(labels.select("doc_id", "toxic"), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of all documents, learned from the labelled four in five that are not held out."""
-    docs = documents(spark, root)
-    known = labelled_texts(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score_toxicity(docs.select("doc_id", "text"), known).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    """Toxicity of all documents, learned from labelled ones among the four in five that are not held out."""
+    known = spark.read.parquet(f"{root}/labels.parquet").where(~is_held_out())
+    return score_toxicity(documents(spark, root).select("doc_id", "text"), known).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
