@@ -11,15 +11,15 @@ from thermocline.llm.decontamination import find_leaks
 from thermocline.llm.near_duplicates import near_duplicates
 from thermocline.llm.packing import pack, token_pieces
 from thermocline.llm.private_data import find_private_data, redact
-from thermocline.llm.toxicity import labelled_texts, score_toxicity
+from thermocline.llm.toxicity import score_toxicity
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the network, trained on the labelled ones among them, calls toxic."""
-    known = labelled_texts(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score_toxicity(docs, known).where("predicted = 0").select(docs.columns)
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return score_toxicity(docs, labels).where("predicted = 0").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
