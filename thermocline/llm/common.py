@@ -53,7 +53,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWER = np.arange(256, dtype=np.uint8)

@@ -22,7 +22,7 @@ from thermocline.llm.common import mix, word_hashes
 SUBSETS = 64
 RAREST, COMMONEST = 0.002, 0.5
 _SALTS = mix(np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
-_HELD = 4_000_000
+_HELD = 500_000
 
 
 def distinct_terms(texts: list[str | None]) -> Iterator[np.ndarray]:
