@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import documents
+from thermocline.llm.common import documents, small_batches
 
 Q = 10
 SEGMENT = 100
@@ -157,6 +157,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item's segments, and the edits in them. Null texts and items match nothing. The
     items go through in blocks of a bounded size, each against all documents.
     """
+    small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {item_type}, start long, end long, matched_share double, edits long"

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import replace_columns
+from thermocline.llm.common import replace_columns, small_batches
 from thermocline.llm.tokens import encoder, vocabulary, word_runs
 
 RUN_CHARS = 512
@@ -88,6 +88,7 @@ def edit_tree(text: str, chars: np.ndarray, tokens: np.ndarray, start: int, end:
 
 def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Add n_tokens and token_tree (chars, tokens), the state that later edits update. A null text has no tokens."""
+    small_batches(docs.sparkSession)
     ranks = vocabulary(docs.sparkSession, vocabulary_path)
 
     @F.pandas_udf(TREE)

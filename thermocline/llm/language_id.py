@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import documents, is_held_out, replace_columns, sample_by_group
+from thermocline.llm.common import documents, is_held_out, replace_columns, sample_by_group, small_batches
 
 SYMBOLS = 64
 UNKNOWN = "und"
@@ -68,6 +68,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     ``per_language`` texts. A text that is null or has no letter is "und" with
     score 0, and so is every text when nothing was labelled.
     """
+    small_batches(docs.sparkSession)
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
     texts: dict[str, list[str]] = {}
     for text, lang in sample_by_group(known, "lang", per_language, "text").collect():

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import cut_lineage, documents, mix, word_hashes
+from thermocline.llm.common import cut_lineage, documents, mix, small_batches, word_hashes
 
 CHUNKS, SLOTS = 8, 5
 WIDTH = CHUNKS * SLOTS
@@ -253,6 +253,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_sh
     rows without an id, which are kept. Rows that repeat an id are linked by their own texts.
     """
 
+    small_batches(docs.sparkSession)
     @F.pandas_udf("n_shingles long, set_id binary, slots binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), signature(s)) for s in shingle_sets(texts.tolist(), words)]

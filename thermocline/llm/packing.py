@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import cut_lineage, documents
+from thermocline.llm.common import cut_lineage, documents, small_batches
 from thermocline.llm.tokens import encoder, vocabulary, word_runs
 
 SEQUENCE = 2048
@@ -29,6 +29,7 @@ def token_pieces(docs: DataFrame, length: int = SEQUENCE, keep_ids: bool = False
     doc_id, piece, start (ids before it), length and ids_crc32; with
     ``keep_ids`` also the ids, as little-endian 32-bit integers.
     """
+    small_batches(docs.sparkSession)
     ranks = vocabulary(docs.sparkSession, vocabulary_path)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 

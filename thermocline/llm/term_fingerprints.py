@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from thermocline.llm.common import mix, word_hashes
+from thermocline.llm.common import mix, small_batches, word_hashes
 
 SUBSETS = 64
 RAREST, COMMONEST = 0.002, 0.5
@@ -40,6 +40,7 @@ def lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = COMMONES
     second counts exactly those everywhere. There can be no more such terms than
     a document has on average, divided by ``rarest``, however large the corpus is.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select("text")
 
     def propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

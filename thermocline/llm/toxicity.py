@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import Words, documents, is_held_out, replace_columns, sample_by_group, split_words
+from thermocline.llm.common import Words, documents, is_held_out, replace_columns, sample_by_group, small_batches, split_words
 
 WINDOW, STRIDE = 40, 32
 HIDDEN, FEATURES = 8, 4
@@ -277,6 +277,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1000) ->
     first, so only their texts move. Null and wordless texts score 0. If only one label
     occurs, that is what every other text gets.
     """
+    small_batches(docs.sparkSession)
     drawn = sample_by_group(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)"), "toxic", per_label, "doc_id")
     known = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
     rows = sorted({row["text"]: row["toxic"] for row in known.orderBy("doc_id").collect()}.items(), key=lambda r: zlib.crc32(r[0].encode()))
