@@ -266,7 +266,7 @@ def score_texts(w: Weights, texts: list[str | None]) -> np.ndarray:
     for words in split_words(texts):
         given = inputs(words)
         np.maximum.at(logits, given.text, window_logits(w, given, features(w, given)))
-    return 1 / (1 + np.exp(-np.clip(logits, -700, 700)))
+    return np.where(np.isfinite(logits), 1 / (1 + np.exp(-np.clip(logits, -700, 700))), 0.0)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> DataFrame:
