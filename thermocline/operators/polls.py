@@ -50,23 +50,25 @@ def admit_new_records(records: DataFrame) -> DataFrame:
     station and day), then of earlier polls the same day. A record at the mark
     is new when this poll is the first, in landing order, to carry its id.
     """
-    polls = (records.groupBy("station", "file_path", "ingest_ts").agg(F.max("record_ts").alias("_poll_max"))
-             .withColumn("_day", F.to_date("ingest_ts"))
+    # Keys that a join can match where the station or the landing time is missing; such polls come first.
+    records = (records.withColumn("_station", F.coalesce("station", F.lit("")))
+               .withColumn("_day", F.coalesce(F.to_date("ingest_ts"), F.lit("0001-01-01").cast("date"))))
+    polls = (records.groupBy("_station", "_day", "file_path", "ingest_ts").agg(F.max("record_ts").alias("_poll_max"))
              .withColumn("_order", F.struct("ingest_ts", "file_path")))
-    days = polls.groupBy("station", "_day").agg(F.max("_poll_max").alias("_day_max"))
-    earlier_days = Window.partitionBy("station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = polls.groupBy("_station", "_day").agg(F.max("_poll_max").alias("_day_max"))
+    earlier_days = Window.partitionBy("_station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_before_day", F.max("_day_max").over(earlier_days)).drop("_day_max")
-    same_day = (Window.partitionBy("station", "_day").orderBy("ingest_ts", "file_path")
+    same_day = (Window.partitionBy("_station", "_day").orderBy("ingest_ts", "file_path")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    polls = (polls.join(days, ["station", "_day"])
+    polls = (polls.join(days, ["_station", "_day"])
              .withColumn("_mark", F.greatest(F.col("_before_day"), F.max("_poll_max").over(same_day))))
-    r = records.join(polls.select("station", "file_path", "_order", "_mark"), ["station", "file_path"])
-    first = r.groupBy("station", "record_id").agg(F.min("_order").alias("_first"))
-    r = r.join(first, ["station", "record_id"])
+    r = records.join(polls.select("_station", "file_path", "_order", "_mark"), ["_station", "file_path"])
+    first = r.groupBy("_station", "record_id").agg(F.min("_order").alias("_first"))
+    r = r.join(first, ["_station", "record_id"])
     admitted = (F.col("_mark").isNull()
                 | (F.col("record_ts") > F.col("_mark"))
                 | ((F.col("record_ts") == F.col("_mark")) & (F.col("_first") == F.col("_order"))))
-    return r.filter(admitted).drop("_order", "_mark", "_first")
+    return r.filter(admitted).drop("_station", "_day", "_order", "_mark", "_first")
 
 
 def metar_columns(admitted: DataFrame) -> DataFrame:
@@ -114,11 +116,11 @@ def _fold_station(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         mark_us, seen = state.get
         mark = None if mark_us is None or pd.isna(mark_us) else int(mark_us)
         ids = set(seen or [])
-    pdf = pdf.sort_values(["ingest_ts", "file_path", "record_pos"], kind="mergesort")
+    pdf = pdf.sort_values(["ingest_ts", "file_path", "record_pos"], kind="mergesort", na_position="first")
     t_us = pdf["record_ts"].map(lambda t: None if pd.isna(t) else int(pd.Timestamp(t).value // 1000))
     pdf = pdf.assign(_t=t_us)
     keep = []
-    for _, poll in pdf.groupby(["ingest_ts", "file_path"], sort=False):
+    for _, poll in pdf.groupby(["ingest_ts", "file_path"], sort=False, dropna=False):
         admitted = []
         for idx, t, rid in zip(poll.index, poll["_t"], poll["record_id"]):
             if mark is None:

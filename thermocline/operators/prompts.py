@@ -121,10 +121,10 @@ def score_prompts(prompts: DataFrame, model, model_name: str) -> DataFrame:
 
 
 def score_new_prompts(prompts: DataFrame, model, model_name: str, store_path: str) -> DataFrame:
-    """Score only prompts whose page has no stored reply, append them, return the whole store."""
+    """Score only prompts whose page has no stored reply (failed calls are tried again), append them, return the whole store."""
     spark = prompts.sparkSession
     stored = read_if_exists(spark, store_path)
-    todo = prompts if stored is None else prompts.join(stored.select("page_id"), "page_id", "left_anti")
+    todo = prompts if stored is None else prompts.join(stored.where("reply_text is not null").select("page_id"), "page_id", "left_anti")
     score_prompts(todo, model, model_name).select(*[f.name for f in REPLY_SCHEMA.fields]) \
         .write.mode("append").parquet(store_path)
     return spark.read.parquet(store_path)

@@ -47,10 +47,10 @@ def candle_requests_with_history(spark: SparkSession, root: str, run_date: str =
     """Planned one-minute price-history requests, each with the quotes recorded inside its window."""
     plan = MP.candle_request_plan(spark, root, run_date)
     quotes = MK.price_contracts(read_table(spark, root, "market_events")).select(
-        F.col("ticker").alias("market_ticker"), F.unix_seconds(iso_instant("collected_at_utc")).alias("ts"),
+        "ticker", F.unix_seconds(iso_instant("collected_at_utc")).alias("ts"),
         "bid_cents", "ask_cents", "last_cents")
-    j = plan.join(quotes, "market_ticker", "left").filter(
-        F.col("ts").isNull() | F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
+    inside = (F.col("ticker") == F.col("market_ticker")) & F.col("ts").between(F.col("start_ts"), F.col("end_ts"))
+    j = plan.join(quotes, inside, "left")
     item = F.to_json(F.struct("ts", "bid_cents", "ask_cents", "last_cents"))
     grouped = j.groupBy(*plan.columns).agg(
         F.sort_array(F.collect_list(F.when(F.col("ts").isNotNull(), item))).alias("_items"))

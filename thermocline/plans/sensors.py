@@ -19,7 +19,7 @@ FINALIZE_AS_OF = "2025-11-19T08:30:00Z"
 
 
 # A local day starts at most this long before any moment of it in any zone
-# (24 hours plus the widest zone offset); files named earlier hold no reading of it.
+# (24 hours plus the widest zone offset).
 TODAY_LOOKBACK_HOURS = 40
 
 
@@ -28,7 +28,12 @@ def localized(spark: SparkSession, root: str, as_of: Column | None = None,
     use_utc(spark)
     readings = read_table(spark, root, "sensor_readings")
     if as_of is not None:
-        readings = SN.available_by(readings, as_of, lookback_hours)
+        readings = SN.available_by(readings, as_of)
+        if lookback_hours is not None:
+            # Whole files, as their units follow from all their readings; a late file may have an old name.
+            since = F.unix_seconds(as_of) - lookback_hours * 3600
+            recent = readings.filter(F.col("observationTime") >= since).select("source_file").distinct()
+            readings = readings.join(recent, "source_file", "left_semi")
     return SN.localize_readings(SN.normalize_sensor_units(readings), read_table(spark, root, "stations"))
 
 
