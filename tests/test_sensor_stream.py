@@ -12,7 +12,7 @@ def test_stream_equals_batch(spark, root_small, scratch):
     readings = spark.read.schema(SENSOR_READINGS).parquet(f"{root_small}/sensor_readings.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{root_small}/stations.parquet")
     env = O.with_ingest_ts(spark.read.schema(OBS_ENVELOPES).parquet(f"{root_small}/obs_envelopes.parquet"))
-    obs = O.dedupe_observations(O.stage_observations(env, stations)).filter(F.col("ingest_ts").isNotNull())
+    obs = O.stage_observations(env, stations)
     files = sorted(r[0] for r in readings.select("source_file").distinct().collect())
     cuts = [files[len(files) // 3], files[2 * len(files) // 3]]
     chunks = [readings.filter(F.col("source_file") <= cuts[0]),
@@ -22,7 +22,7 @@ def test_stream_equals_batch(spark, root_small, scratch):
     for chunk in chunks:
         # Each delivery lands a batch of whole files; every run restarts from the checkpoint.
         chunk.coalesce(1).write.mode("append").parquet(src)
-        tables = run_sensor_ingest(spark, src, out, ckpt, stations, obs)
+        tables = run_sensor_ingest(spark, src, out, ckpt, stations, lambda: obs)
     assert sorted(tables.collect()) == sorted(SP.sensor_5min_ingest(spark, root_small).collect())
     comps = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/comparisons")
     want = SP.compare_daily_highs(spark, root_small)

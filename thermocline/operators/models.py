@@ -11,7 +11,7 @@ land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions import numeric as N
@@ -167,12 +167,13 @@ def blended_model_h(deltas: DataFrame, days: int = 7, recent_min: int = 5, edges
     stats = agg.select(*keys, "_set", "n", N.div_half_away("_sum_h", "n").alias("avg_h"),
                        *[F.round(F.col("_q")[i], 0).cast("long").alias(name)
                          for i, name in enumerate(("p25_h", "median_h", "p75_h"))])
-    hist = stats.filter(F.col("_set") == 3).select("station_id", "hour_local", "avg_h", "p25_h", "median_h",
-                                                   "p75_h", F.col("n").alias("samples"))
-    recent = stats.filter((F.col("_set") == 1) & F.col("_recent") & (F.col("n") >= recent_min)).select(
-        "station_id", "hour_local", "avg_h", "p25_h", "median_h", "p75_h", F.col("n").alias("samples"))
-    buckets = (stats.filter((F.col("_set") == 2) & (F.col("n") >= bucket_min))
-               .select("station_id", "hour_local", "bucket_id", "avg_h", "p25_h", "median_h", "p75_h",
-                       F.col("n").alias("hist_samples"))
-               .withColumn("temp_bucket", bucket_label(F.col("bucket_id"), edges)))
-    return blend_model_h(buckets, recency_shift_h(hist, recent), weight_tenths)
+    values = F.struct("avg_h", "p25_h", "median_h", "p75_h")
+    hour = Window.partitionBy("station_id", "hour_local")
+    whole = F.max(F.when(F.col("_set") == 3, values)).over(hour)
+    recent = F.max(F.when((F.col("_set") == 1) & F.col("_recent") & (F.col("n") >= recent_min), values)).over(hour)
+    shifted = [N.div_half_away(F.col(s) * 10 + F.coalesce(F.col("_recent_h")[s] - F.col("_whole_h")[s], F.lit(0))
+                               * weight_tenths, F.lit(10)).alias(s) for s in ("avg_h", "p25_h", "median_h", "p75_h")]
+    return (stats.withColumns({"_whole_h": whole, "_recent_h": recent})
+            .filter((F.col("_set") == 2) & (F.col("n") >= bucket_min))
+            .select("station_id", "hour_local", "bucket_id", bucket_label(F.col("bucket_id"), edges).alias("temp_bucket"),
+                    *shifted, F.col("n").alias("hist_samples")))

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.functions.timeutil import local_wall
+from thermocline.functions.timeutil import instant_of_wall, local_wall
+from thermocline.operators.sensors import file_time
 
 OUTBOX_COLUMNS = ["kind", "key", "text"]
 
@@ -46,27 +47,31 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     text = F.concat(
         F.lit("Sensor spike at "), na("station_id"), F.lit(" on "), na("obs_date_local"), F.lit(": sensor high "),
         na("sensor_high_f"), F.lit(" F seen "), na("occurrence_count"), F.lit(" time(s) vs official "),
-        na("official_high_f"), F.lit(" F ("), na("reason"), F.lit(")"))
+        na("official_high_f"), F.lit(" F ("), na("reason"), F.lit("), delivered "),
+        three_zones(file_time(F.col("source_file")) + F.expr("INTERVAL 1 HOUR")))
     key = F.concat_ws("|", "station_id", F.col("obs_date_local").cast("string"), "source_file")
     return alerts.select(F.lit("spike_alert").alias("kind"), key.alias("key"), text.alias("text"))
 
 
 def trend_messages(trends: DataFrame) -> DataFrame:
+    """``trends`` carry their station's ``time_zone``."""
+    latest = instant_of_wall(F.col("latest_valid"), F.col("time_zone"))
     text = F.concat(
         F.lit("Trend "), na("station_id"), F.lit(" "), na("obs_date_local"), F.lit(": latest "),
-        na("latest_temp_f"), F.lit(" F at "), na("latest_valid"), F.lit(", high "), na("day_high_f"),
+        na("latest_temp_f"), F.lit(" F at "), three_zones(latest), F.lit(", high "), na("day_high_f"),
         F.lit(" F, last readings "), na(F.array_join(F.transform("recent_temps_f", lambda x: x.cast("string")), ", ")))
     key = F.concat_ws("|", "station_id", F.col("obs_date_local").cast("string"))
     return trends.select(F.lit("trend").alias("kind"), key.alias("key"), text.alias("text"))
 
 
 def forecast_messages(edges: DataFrame) -> DataFrame:
+    """``edges`` carry the issue time of their discussion, ``issued_at_utc``."""
     line = F.concat(na("label"), F.lit(": fair "), na("fair_cents"), F.lit("c vs mid "), na("mid_cents"),
                     F.lit("c (edge "), na("edge_cents"), F.lit(")"))
     grouped = edges.groupBy("station", "target_event_date", "reply_id").agg(
-        F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("_lines"))
-    text = F.concat(F.lit("Forecast for "), na("station"), F.lit(" on "), na("target_event_date"), F.lit("\n"),
-                    F.col("_lines"))
+        F.max("issued_at_utc").alias("_issued"), F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("_lines"))
+    text = F.concat(F.lit("Forecast for "), na("station"), F.lit(" on "), na("target_event_date"), F.lit(", issued "),
+                    three_zones("_issued"), F.lit("\n"), F.col("_lines"))
     key = F.concat_ws("|", "station", F.col("target_event_date").cast("string"), F.col("reply_id").cast("string"))
     return grouped.select(F.lit("forecast").alias("kind"), key.alias("key"), text.alias("text"))
 

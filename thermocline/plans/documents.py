@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermocline.operators import bulletins as BU
 from thermocline.operators import climate as CL
 from thermocline.operators import discussions as DI
-from thermocline.session import sized_broadcast, use_utc
+from thermocline.session import materialized, sized_broadcast, use_utc
 from thermocline.sources.sinks import insert_if_absent
 from thermocline.sources.tables import read_table
 
@@ -23,12 +23,13 @@ def pages(spark: SparkSession, root: str, product: str | None = None,
     """
     use_utc(spark)
     p = read_table(spark, root, "bulletin_pages")
+    cores = spark.sparkContext.defaultParallelism
+    few_partitions = p.rdd.getNumPartitions() < cores
     if product is not None:
         p = p.filter(F.col("product") == product)
     if page_ids is not None:
         p = p.join(page_ids.select("page_id").distinct(), "page_id", "left_semi")
-    cores = spark.sparkContext.defaultParallelism
-    if p.rdd.getNumPartitions() < cores:
+    if few_partitions:
         p = p.repartition(cores, "page_id")
     return p
 
@@ -55,44 +56,41 @@ def clean_bulletins(spark: SparkSession, root: str) -> DataFrame:
     return cleaned(spark, root).select("page_id", "station", "fetched_at", "text", "reject_reason")
 
 
-def stamped(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
-    return BU.stamp_bulletins(pages(spark, root, "AFD", page_ids))
+def parsed_discussions(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
+    """The discussions without their full texts, parsed once and stored, for jobs that use them several times."""
+    return materialized(discussions(spark, root, page_ids).drop("text"))
 
 
 def stamp_bulletins(spark: SparkSession, root: str) -> DataFrame:
-    return stamped(spark, root).select("page_id", "station", "issued_at_utc", "reject_reason")
+    return BU.stamp_bulletins(discussions(spark, root)).select("page_id", "station", "issued_at_utc", "reject_reason")
 
 
-def polled(spark: SparkSession, root: str) -> DataFrame:
+def with_reject_reason(parsed: DataFrame) -> DataFrame:
     """Every polled discussion page: its issue time, or why it was rejected."""
-    return discussions(spark, root).withColumn("reject_reason", F.coalesce("clean_reason", "stamp_reason"))
+    return parsed.withColumn("reject_reason", F.coalesce("clean_reason", "stamp_reason"))
 
 
 def discussion_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return DI.poll_statuses(polled(spark, root))
-
-
-def sections(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
-    return BU.discussion_sections(pages(spark, root, "AFD", page_ids))
+    return DI.poll_statuses(with_reject_reason(parsed_discussions(spark, root)))
 
 
 def discussion_sections(spark: SparkSession, root: str) -> DataFrame:
-    return sections(spark, root).select("page_id", "short_term", "aviation", "reject_reason")
+    return BU.discussion_sections(discussions(spark, root)).select("page_id", "short_term", "aviation", "reject_reason")
 
 
-def filtered_sections(spark: SparkSession, root: str, page_ids: DataFrame | None = None) -> DataFrame:
+def filtered_sections(spark: SparkSession, root: str, parsed: DataFrame) -> DataFrame:
     """Accepted discussions with both sections and their station-relevant parts."""
-    s = sections(spark, root, page_ids).filter(F.col("reject_reason").isNull()).join(_stations(spark, root), "station")
+    s = BU.discussion_sections(parsed).filter(F.col("reject_reason").isNull()).join(_stations(spark, root), "station")
     return BU.station_blocks(BU.filter_relevant_lines(s))
 
 
 def filter_relevant_lines(spark: SparkSession, root: str) -> DataFrame:
-    s = sections(spark, root).filter(F.col("reject_reason").isNull())
+    s = BU.discussion_sections(discussions(spark, root)).filter(F.col("reject_reason").isNull())
     return BU.filter_relevant_lines(s).select("page_id", "short_term_filtered")
 
 
 def extract_station_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return filtered_sections(spark, root).select("page_id", "station", "aviation_station_text")
+    return filtered_sections(spark, root, discussions(spark, root)).select("page_id", "station", "aviation_station_text")
 
 
 def report_texts(spark: SparkSession, root: str) -> DataFrame:

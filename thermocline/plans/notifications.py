@@ -11,12 +11,13 @@ from thermocline.sources.tables import read_table
 
 
 def render_notifications(spark: SparkSession, root: str) -> DataFrame:
+    zones = O.station_zones(read_table(spark, root, "stations"))
     parts = [
         NO.brief_messages(briefs.daily_brief_stream(spark, root)),
         NO.unknown_product_messages(O.route_envelopes(read_table(spark, root, "obs_envelopes"))),
         NO.alert_messages(sensors.spike_alerts(spark, root)),
-        NO.trend_messages(sensors.trend_summary(spark, root)),
-        NO.forecast_messages(forecasts.forecast_market_edge(spark, root)),
+        NO.trend_messages(sensors.trend_summary(spark, root).join(zones, "station_id")),
+        NO.forecast_messages(forecasts.market_edges(spark, root)),
         NO.health_messages(monitoring.host_health_hourly(spark, root)),
     ]
     out = parts[0]

@@ -11,7 +11,7 @@ from thermocline.operators import alerts as AL
 from thermocline.operators import observations as O
 from thermocline.operators import sensors as SN
 from thermocline.session import sized_broadcast, use_utc
-from thermocline.sources.sinks import insert_if_absent, upsert_partitions
+from thermocline.sources.sinks import insert_if_absent, read_if_exists, upsert_partitions
 from thermocline.sources.tables import read_table
 
 TREND_AS_OF = "2025-11-18T22:00:00Z"
@@ -93,37 +93,36 @@ def sensor_day_finalize(spark: SparkSession, root: str, as_of: str = FINALIZE_AS
                 .select(*SN.DAY_KEY, "valid", "temp_f", "source_file"))
 
 
-def official_highs_known(observations: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each snapshot ``(station, day, snapshot_ts)``, the official high known by then.
+def highs_against_official(sensor: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each delivery's sensor high next to the official high known an hour after the time it is named for.
 
-    An as-of join written as a tagged union: observations (at their file's
-    ingest time) and snapshots are sorted together per station-day, and a
-    running maximum over the observation rows is read off at each snapshot.
-    Observations sort before snapshots at equal times (ingested by means <=).
+    ``observations`` are staged ones, re-deliveries included. Of an observation's
+    deliveries landed by some moment, the one in the greatest file counts, so
+    each value holds from one landing to the next. A station-day's values and
+    their times travel as one array, bounded by the day's deliveries. Files
+    without a landing time are known at no moment.
     """
-    obs = observations.select(*SN.DAY_KEY, F.col("ingest_ts").alias("_t"), F.lit(0).alias("_tag"),
-                              F.col("temp_c").alias("_c"), F.lit(None).cast("string").alias("source_file"))
-    snaps = snapshots.select(*SN.DAY_KEY, F.col("snapshot_ts").alias("_t"), F.lit(1).alias("_tag"),
-                             F.lit(None).cast("double").alias("_c"), "source_file")
-    w = (Window.partitionBy(*SN.DAY_KEY).orderBy("_t", "_tag")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = obs.unionByName(snaps).withColumn("_hi", F.max("_c").over(w))
-    return (both.filter(F.col("_tag") == 1)
-                .select(*SN.DAY_KEY, "source_file", N.official_f("_hi").alias("official_high_f")))
+    landings = Window.partitionBy(*SN.DAY_KEY, "obs_ts").orderBy("ingest_ts")
+    newest = F.max(F.struct("file_path", "record_pos", "temp_c")).over(landings)
+    held = observations.filter(F.col("ingest_ts").isNotNull()).select(
+        *SN.DAY_KEY, F.struct(F.col("ingest_ts").alias("since"), F.lead("ingest_ts").over(landings).alias("until"),
+                              newest["temp_c"].alias("temp_c")).alias("held"))
+    days = held.groupBy(*SN.DAY_KEY).agg(F.collect_list("held").alias("_held"))
+    t = SN.file_time(F.col("source_file")) + F.expr("INTERVAL 1 HOUR")
+    known = F.filter("_held", lambda h: (h["since"] <= F.col("_t")) & (h["until"].isNull() | (F.col("_t") < h["until"])))
+    high = F.array_max(F.transform(known, lambda h: h["temp_c"]))
+    return (sensor.filter(F.col("sensor_high_f").isNotNull()).withColumn("_t", t).join(days, SN.DAY_KEY)
+            .withColumn("_high_c", high).withColumn("official_high_f", N.official_f("_high_c"))
+            .filter(F.col("official_high_f").isNotNull())
+            .select(*SN.DAY_KEY, "source_file", "sensor_high_f", "occurrence_count", "official_high_f",
+                    (F.col("sensor_high_f") - F.col("official_high_f")).alias("diff_f")))
 
 
 def compare_highs(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    sensor = SN.sensor_highs_by_delivery(localized(spark, root))
-    sensor = sensor.withColumn(
-        "snapshot_ts", SN.file_time(F.col("source_file")) + F.expr("INTERVAL 1 HOUR"))
-    env = O.with_ingest_ts(read_table(spark, root, "obs_envelopes"))
-    obs = O.dedupe_observations(O.stage_observations(env, read_table(spark, root, "stations")))
-    known = official_highs_known(obs.filter(F.col("ingest_ts").isNotNull()), sensor)
-    j = sensor.join(known, [*SN.DAY_KEY, "source_file"])
-    return (j.filter(F.col("sensor_high_f").isNotNull() & F.col("official_high_f").isNotNull())
-             .select(*SN.DAY_KEY, "source_file", "sensor_high_f", "occurrence_count", "official_high_f",
-                     (F.col("sensor_high_f") - F.col("official_high_f")).alias("diff_f")))
+    envelopes = O.with_ingest_ts(read_table(spark, root, "obs_envelopes"))
+    observations = O.stage_observations(envelopes, read_table(spark, root, "stations"))
+    return highs_against_official(SN.sensor_highs_by_delivery(localized(spark, root)), observations)
 
 
 def compare_daily_highs(spark: SparkSession, root: str) -> DataFrame:
@@ -139,13 +138,23 @@ def run_day_finalize(spark: SparkSession, root: str, store_dir: str, as_of: str
     """Write the final table of every finished station-day, then retire its snapshots.
 
     Final tables replace only their own ``(station_id, obs_date_local)``
-    partitions under ``store_dir/final``. Snapshots are retired by recording
-    the day in ``store_dir/retired`` after the final write has succeeded;
-    snapshot readers skip retired days. Both steps are keyed, so a rerun with
-    the same ``as_of`` changes nothing.
+    partitions under ``store_dir/final``. Once they are written, their days are
+    listed in ``store_dir/retired``, and :func:`live_snapshots` leaves these
+    out; the files themselves are left to the store's retention. Both steps are
+    keyed, so a rerun with the same ``as_of`` changes nothing.
     """
     final = sensor_day_finalize(spark, root, as_of)
     upsert_partitions(final, f"{store_dir}/final", SN.DAY_KEY)
     written = spark.read.parquet(f"{store_dir}/final").select(*SN.DAY_KEY).distinct()
     insert_if_absent(written.withColumn("retired_as_of", F.lit(as_of)), f"{store_dir}/retired", SN.DAY_KEY)
     return spark.read.parquet(f"{store_dir}/final")
+
+
+def live_snapshots(spark: SparkSession, snapshots_dir: str, store_dir: str) -> DataFrame:
+    """Snapshot rows of the days that have no final table yet."""
+    snapshots = spark.read.option("header", True).csv(snapshots_dir)
+    retired = read_if_exists(spark, f"{store_dir}/retired")
+    if retired is None:
+        return snapshots
+    snapshots = snapshots.withColumn("obs_date_local", F.col("obs_date_local").cast("date"))
+    return snapshots.join(retired.select(*SN.DAY_KEY), SN.DAY_KEY, "left_anti")

@@ -122,28 +122,27 @@ sensor AS (
                                     AND a.source_file = h.source_file AND a.temp_f = h.sensor_high_f
   GROUP BY ALL
 ),
-env AS (SELECT file_path, try_strptime(ingest_ts_utc, '%Y-%m-%dT%H:%M:%SZ') AS ingest_ts FROM obs_envelopes),
 stage AS (
-  SELECT upper(trim(e.icaoId)) AS station_id, e.obsTime, e.temp, e.file_path, e.pos,
+  SELECT upper(trim(e.icaoId)) AS station_id, e.obsTime, e.temp, e.file_path, e.pos, e.ingest_ts,
          CAST(timezone(s.time_zone, to_timestamp(e.obsTime)) AS DATE) AS obs_date_local
-  FROM (SELECT file_path, pos, r.icaoId, r.obsTime, r.temp
-        FROM (SELECT file_path, unnest(records) AS r, generate_subscripts(records, 1) AS pos
+  FROM (SELECT file_path, pos, ingest_ts, r.icaoId, r.obsTime, r.temp
+        FROM (SELECT file_path, try_strptime(ingest_ts_utc, '%Y-%m-%dT%H:%M:%SZ') AS ingest_ts,
+                     unnest(records) AS r, generate_subscripts(records, 1) AS pos
               FROM obs_envelopes WHERE lower(product) = 'metar' OR source = 'bootstrap')) e
   JOIN stations s ON s.station_id = upper(trim(e.icaoId))
   WHERE e.obsTime IS NOT NULL AND e.temp IS NOT NULL
 ),
-obs AS (
-  SELECT o.*, env.ingest_ts FROM (
-    SELECT *, row_number() OVER (PARTITION BY station_id, obsTime ORDER BY file_path DESC, pos DESC) AS rn
-    FROM stage) o JOIN env USING (file_path)
-  WHERE rn = 1
+known AS (
+  SELECT s.station_id, s.obs_date_local, s.source_file, o.temp,
+         row_number() OVER (PARTITION BY s.station_id, s.obs_date_local, s.source_file, o.obsTime
+                            ORDER BY o.file_path DESC, o.pos DESC) AS rn
+  FROM sensor s JOIN stage o ON o.station_id = s.station_id AND o.obs_date_local = s.obs_date_local
+                            AND o.ingest_ts <= s.snap_ts
 ),
 official AS (
-  SELECT s.station_id, s.obs_date_local, s.source_file,
-         CAST(trunc(max(o.temp) * 9 / 5 + 32 + 0.5) AS INTEGER) AS official_high_f
-  FROM sensor s JOIN obs o ON o.station_id = s.station_id AND o.obs_date_local = s.obs_date_local
-                          AND o.ingest_ts <= s.snap_ts
-  GROUP BY ALL
+  SELECT station_id, obs_date_local, source_file,
+         CAST(trunc(max(temp) * 9 / 5 + 32 + 0.5) AS INTEGER) AS official_high_f
+  FROM known WHERE rn = 1 GROUP BY ALL
 )
 SELECT s.station_id, s.obs_date_local, s.source_file, s.sensor_high_f, s.occurrence_count,
        o.official_high_f, s.sensor_high_f - o.official_high_f AS diff_f

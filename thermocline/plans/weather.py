@@ -17,6 +17,7 @@ from thermocline.operators import markets as MK
 from thermocline.operators import models as M
 from thermocline.operators import observations as O
 from thermocline.session import use_utc
+from thermocline.sources.sinks import export_lookup
 from thermocline.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-11-18T20:00:00Z"
@@ -82,9 +83,8 @@ def recency_shift(spark: SparkSession, root: str, days: int = 7, min_samples: in
 
 
 def blend_model(spark: SparkSession, root: str, weight: float = 0.3) -> DataFrame:
-    p = progression(spark, root)
-    shift = M.recency_shift_h(M.hour_model_h(p), M.recent_hour_model_h(p))
-    return M.blend_model(M.bucket_model_h(p), shift, M.weight_in_tenths(weight))
+    return M._to_degrees(blended_h(progression(spark, root), weight=weight),
+                         ["station_id", "hour_local", "bucket_id"], "hist_samples", ["temp_bucket"])
 
 
 def blended_h(prog: DataFrame, approx: bool = False, days: int = 7, recent_min: int = 5,
@@ -126,6 +126,12 @@ def market_weather_lookup_build(spark: SparkSession, root: str, as_of: str = DEF
     return lookup_at(spark, root, _ts(as_of))
 
 
+def run_lookup_build(spark: SparkSession, root: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Build the lookup and store it by event date; a rerun replaces only its own dates."""
+    export_lookup(market_weather_lookup_build(spark, root, as_of), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def market_weather_lookup_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The flagship lookup with approximate quantiles, for very long histories."""
     use_utc(spark)

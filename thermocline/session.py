@@ -32,6 +32,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/thermocline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and go on from the stored rows."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_dir(df.sparkSession, "checkpoints"))
+    return df.checkpoint()
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``limit`` rows.
 

@@ -13,11 +13,13 @@ from thermocline.sources.sinks import upsert_partitions
 
 def _sink(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # written to two tables; the state step must run once
         batch.select(*DI.STATUS_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/statuses/batch={batch_id}")
         stored = (batch.filter(F.col("status") == "stored")
                   .select("station", F.date_format("issued_at_utc", "yyyyMMdd'T'HHmm'Z'").alias("issued"),
                           "page_id", "issued_at_utc", "text"))
         upsert_partitions(stored, f"{out_dir}/bulletins", ["station", "issued"])
+        batch.unpersist()
     return write
 
 

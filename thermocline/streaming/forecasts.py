@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from thermocline.operators.discussions import STATUS_SCHEMA
 from thermocline.plans import forecasts as FP
+from thermocline.plans.documents import parsed_discussions
 from thermocline.sources.sinks import upsert_partitions
 
 
@@ -24,10 +25,12 @@ def _sink(spark: SparkSession, root: str, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = batch.filter(F.col("status") == "stored").select("page_id", "station", "issued_at_utc")
         ids = stored.select("page_id")
-        recs = FP.recommendations(spark, root, stored, ids)
-        recs.write.mode("overwrite").parquet(f"{out_dir}/recommendations/batch={batch_id}")
+        parsed = parsed_discussions(spark, root, ids)
+        path = f"{out_dir}/recommendations/batch={batch_id}"
+        FP.recommendations(spark, root, stored, parsed, ids).write.mode("overwrite").parquet(path)
+        recs = spark.read.parquet(path)
         chosen = recs.filter(F.col("outcome") == "recommended").select("page_id", "reply_id")
-        snaps = FP.forecast_snapshots(spark, root, ids).join(chosen, ["page_id", "reply_id"], "left_semi")
+        snaps = FP.snapshots(spark, root, parsed, ids).join(chosen, ["page_id", "reply_id"], "left_semi")
         upsert_partitions(snaps, f"{out_dir}/snapshots", ["target_event_date", "page_id"])
         text = F.concat(F.lit("Forecast for "), F.col("station"), F.lit(" from discussion "),
                         F.col("page_id").cast("string"), F.lit(": target "),

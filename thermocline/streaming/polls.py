@@ -19,10 +19,12 @@ from thermocline.schemas import OBS_ENVELOPES, OBS_RECORD
 
 def _sink(out_dir: str, product: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # written to two tables; the state step must run once
         admitted = batch.withColumn("rec", F.from_json("rec_json", OBS_RECORD)).drop("rec_json")
         shaped = P.metar_columns(admitted) if product == "metar" else P.taf_columns(admitted)
         shaped.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
         P.envelopes_of(admitted, product).write.mode("overwrite").parquet(f"{out_dir}/envelopes/batch={batch_id}")
+        batch.unpersist()
     return write
 
 
