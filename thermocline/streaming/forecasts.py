@@ -43,8 +43,11 @@ def _sink(spark: SparkSession, root: str, out_dir: str):
 
 
 def run_forecast_stream(spark: SparkSession, root: str, statuses_dir: str, out_dir: str, checkpoint_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
-    """Turn every stored discussion in ``statuses_dir`` into an outcome; return all outcomes so far."""
+                        files_per_batch: int = 100) -> DataFrame:
+    """Turn every stored discussion in ``statuses_dir`` into an outcome; return all outcomes so far.
+
+    Status files are small and the ingest writes several at a time, so a batch takes many.
+    """
     schema = STATUS_SCHEMA
     stream = (spark.readStream.schema(schema).option("recursiveFileLookup", True)
               .option("maxFilesPerTrigger", files_per_batch).parquet(statuses_dir))
