@@ -164,16 +164,31 @@ def blended_model_h(deltas: DataFrame, days: int = 7, recent_min: int = 5, edges
          ["station_id", "hour_local", "bucket_id"]], *keys).agg(
         F.grouping_id().alias("_set"), F.count("*").alias("n"), F.sum("remaining_h").alias("_sum_h"),
         _quantiles(F.col("remaining_h"), approx).alias("_q"))
-    stats = agg.select(*keys, "_set", "n", N.div_half_away("_sum_h", "n").alias("avg_h"),
-                       *[F.round(F.col("_q")[i], 0).cast("long").alias(name)
-                         for i, name in enumerate(("p25_h", "median_h", "p75_h"))])
+    stats = agg.select(*keys, "_set", "n", N.div_half_away("_sum_h", "n").alias("avg_h"), *quantile_columns())
+    level = F.col("_set")
+    return blend_statistics(stats, ["station_id", "hour_local"], level == 3, (level == 1) & F.col("_recent"), level == 2,
+                            recent_min, edges, bucket_min, weight_tenths)
+
+
+def quantile_columns() -> list[Column]:
+    """The quantile array ``_q`` as whole hundredths."""
+    return [F.round(F.col("_q")[i], 0).cast("long").alias(name) for i, name in enumerate(("p25_h", "median_h", "p75_h"))]
+
+
+def blend_statistics(stats: DataFrame, hour_keys: list[str], is_whole: Column, is_recent: Column, is_bucket: Column,
+                     recent_min: int, edges: tuple[int, int], bucket_min: int, weight_tenths: int) -> DataFrame:
+    """Shift each bucket's statistics by its hour's recent change.
+
+    ``stats`` holds the hour's statistics over the whole history and over the
+    recent days beside those of its buckets; the three conditions tell them apart.
+    """
     values = F.struct("avg_h", "p25_h", "median_h", "p75_h")
-    hour = Window.partitionBy("station_id", "hour_local")
-    whole = F.max(F.when(F.col("_set") == 3, values)).over(hour)
-    recent = F.max(F.when((F.col("_set") == 1) & F.col("_recent") & (F.col("n") >= recent_min), values)).over(hour)
+    hour = Window.partitionBy(*hour_keys)
+    whole = F.max(F.when(is_whole, values)).over(hour)
+    recent = F.max(F.when(is_recent & (F.col("n") >= recent_min), values)).over(hour)
     shifted = [N.div_half_away(F.col(s) * 10 + F.coalesce(F.col("_recent_h")[s] - F.col("_whole_h")[s], F.lit(0))
                                * weight_tenths, F.lit(10)).alias(s) for s in ("avg_h", "p25_h", "median_h", "p75_h")]
     return (stats.withColumns({"_whole_h": whole, "_recent_h": recent})
-            .filter((F.col("_set") == 2) & (F.col("n") >= bucket_min))
-            .select("station_id", "hour_local", "bucket_id", bucket_label(F.col("bucket_id"), edges).alias("temp_bucket"),
+            .filter(is_bucket & (F.col("n") >= bucket_min))
+            .select(*hour_keys, "bucket_id", bucket_label(F.col("bucket_id"), edges).alias("temp_bucket"),
                     *shifted, F.col("n").alias("hist_samples")))

@@ -8,6 +8,8 @@ ranges share one hash partitioning and one sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ STAGE_COLUMNS = ["station_id", "obs_ts", "obs_time_local", "obs_date_local", "te
                  "dewpoint_c", "raw_ob", "file_path", "record_pos"]
 
 
-def dedupe_observations(staged: DataFrame) -> DataFrame:
+def dedupe_observations(staged: DataFrame, day_key: Sequence[str] = DAY_KEY) -> DataFrame:
     """One row per ``(station_id, obs_ts)``: greatest file path, then later record.
 
     The window partitions by station and local date (a function of the key),
@@ -114,7 +116,7 @@ def dedupe_observations(staged: DataFrame) -> DataFrame:
     follow. The winner is the first row of each instant in
     ``obs_ts, file_path desc, record_pos desc`` order.
     """
-    w = Window.partitionBy(*DAY_KEY).orderBy(
+    w = Window.partitionBy(*day_key).orderBy(
         F.col("obs_ts"), F.col("file_path").desc(), F.col("record_pos").desc())
     prev = F.lag("obs_ts").over(w)
     return (staged.withColumn("_prev_ts", prev)
@@ -126,14 +128,14 @@ DEDUPE_COLUMNS = ["station_id", "obs_ts", "obs_time_local", "obs_date_local", "t
                   "dewpoint_c", "raw_ob", "file_path"]
 
 
-def intraday_progression(observations: DataFrame) -> DataFrame:
+def intraday_progression(observations: DataFrame, day_key: Sequence[str] = DAY_KEY) -> DataFrame:
     """Running and final maximum of each local day, and the rise still to come.
 
     Adds exact decimals ``running_max_c``, ``final_max_c`` and the derived °F
     values, rounded half away from zero to 2 places, plus ``remaining_h`` and
     ``running_max_f_h`` in integer hundredths for the models.
     """
-    day = Window.partitionBy(*DAY_KEY)
+    day = Window.partitionBy(*day_key)
     upto = day.orderBy("obs_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = (observations
           .withColumn("hour_local", F.hour("obs_time_local"))

@@ -9,10 +9,14 @@ by local hour and by bucket of the running maximum.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline.functions import numeric as N
 from thermocline.functions.timeutil import iso_instant, local_midnight
+from thermocline.operators import history as H
 from thermocline.operators import markets as MK
 from thermocline.operators import models as M
 from thermocline.operators import observations as O
@@ -102,14 +106,14 @@ def lookup_contracts(events: DataFrame, contracts: DataFrame, stations: DataFram
     return MK.current_contracts(docs, stations, as_of)
 
 
-def join_lookup(contracts_today: DataFrame, blended: DataFrame) -> DataFrame:
+def join_lookup(contracts_today: DataFrame, blended: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
     """Every contract of a station times every blended (hour, bucket) row of it.
 
-    Both sides are keyed by station: a station has a handful of contracts a
+    Both sides are keyed by station (and date, for models of many dates): a station has a handful of contracts a
     day and at most 24 x 3 model rows, so this equi-join stays small.
     """
-    b = M._to_degrees(blended, ["station_id", "hour_local", "bucket_id"], "hist_samples", ["temp_bucket"])
-    return contracts_today.join(b, "station_id").select(*LOOKUP_COLUMNS)
+    b = M._to_degrees(blended, [*keys, "hour_local", "bucket_id"], "hist_samples", ["temp_bucket"])
+    return contracts_today.join(b, list(keys)).select(*LOOKUP_COLUMNS)
 
 
 def lookup_at(spark: SparkSession, root: str, as_of: Column, approx: bool = False) -> DataFrame:
@@ -159,12 +163,9 @@ def _end_of_local_day(d: Column, tz: Column) -> Column:
 def lookup_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The contract lookup as the scheduled job would have built it at the end of each event date.
 
-    Every model input is re-keyed by ``(station, event date D)``: an
-    observation joins each later event date D for which it was already known
-    (observed and landed by the end of D), and the whole model pipeline runs
-    once over those re-keyed rows, grouped by the composite key. Contracts
-    need no replication: an event dated D only ever uses collections made by
-    the end of D.
+    An observation counts from the first date by whose end it was made and
+    landed; :mod:`thermocline.operators.history` keeps the models of all dates
+    from there. An event only ever uses collections made by the end of its date.
     """
     use_utc(spark)
     stations = read_table(spark, root, "stations")
@@ -188,18 +189,33 @@ def lookup_backfill(spark: SparkSession, root: str) -> DataFrame:
         m.yes_sub_title.alias("yes_sub_title"), m.strike_type.alias("strike_type"),
         m.floor_strike.alias("floor_strike"), m.cap_strike.alias("cap_strike"))
 
-    # Observations re-keyed by every event date by whose end they were known.
-    dates = today.select("station_id", "event_date").distinct()
-    last = dates.groupBy("station_id").agg(F.max("event_date").alias("_last"))
-    obs = staged(spark, root).join(last, "station_id")
-    obs = obs.select("*", F.explode(F.sequence("obs_date_local", "_last")).alias("event_date"))
-    obs = obs.join(dates, ["station_id", "event_date"], "left_semi")
-    end = _end_of_local_day(F.col("event_date"), F.col("time_zone"))
-    obs = obs.filter((F.col("obs_ts") <= end) & ((F.col("source") == "bootstrap") | (F.col("ingest_ts") <= end)))
-    keyed = obs.withColumn("station_id", F.concat_ws("|", "station_id", F.col("event_date").cast("string")))
-    blended = blended_h(O.intraday_progression(O.dedupe_observations(keyed.drop("event_date", "_last"))))
-    blended = (blended.withColumn("event_date", F.split("station_id", r"\|")[1].cast("date"))
-                      .withColumn("station_id", F.split("station_id", r"\|")[0]))
-    b = M._to_degrees(blended, ["station_id", "event_date", "hour_local", "bucket_id"], "hist_samples",
-                      ["temp_bucket"])
-    return today.join(b, ["station_id", "event_date"]).select(*LOOKUP_COLUMNS)
+    dates = today.select("station_id", F.col("event_date").alias("model_date")).distinct()
+    models = H.blended_models_h(staged(spark, root), H.known_by_day_end(), dates)
+    return join_lookup(today, models.withColumnRenamed("model_date", "event_date"), ["station_id", "event_date"])
+
+
+def lookup_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well the model known at each midnight foretold the rest of that day's rise, per station and local hour.
+
+    Every observation of a day is held against the model row of its hour and
+    bucket, built only from what had landed when the day began.
+    """
+    use_utc(spark)
+    rows = staged(spark, root)
+    seen = (O.intraday_progression(O.dedupe_observations(rows))
+            .withColumn("bucket_id", M.bucket_id(F.col("running_max_f_h")))
+            .withColumnRenamed("obs_date_local", "model_date"))
+    dates = rows.select("station_id", F.col("obs_date_local").alias("model_date")).distinct()
+    models = H.blended_models_h(rows, H.known_by_midnight(), dates)
+    error = F.col("median_h") - F.col("remaining_h")
+    scored = seen.join(models, ["station_id", "model_date", "hour_local", "bucket_id"], "left")
+    agg = scored.groupBy("station_id", "hour_local").agg(
+        F.count("*").alias("observation_count"), F.count("median_h").alias("forecast_count"),
+        F.sum(error).alias("_error"), F.sum(F.abs(error)).alias("_abs_error"),
+        F.count_if(F.col("remaining_h").between(F.col("p25_h"), F.col("p75_h"))).alias("within_quartiles"))
+
+    def mean(total: str) -> Column:
+        return F.when(F.col("forecast_count") > 0, N.from_hundredths(N.div_half_away(total, "forecast_count")))
+
+    return agg.select("station_id", "hour_local", "observation_count", "forecast_count",
+                      mean("_error").alias("mean_error"), mean("_abs_error").alias("mean_abs_error"), "within_quartiles")
