@@ -83,3 +83,16 @@ def health_messages(checks: DataFrame) -> DataFrame:
                     na("memory_percent"), F.lit("%, disk "), na("disk_percent"), F.lit("%)"))
     key = F.concat_ws("|", "host", F.col("check_ts").cast("string"))
     return w.select(F.lit("health").alias("kind"), key.alias("key"), text.alias("text"))
+
+
+def general_alerts(events: DataFrame) -> DataFrame:
+    """Any event worth a look, given as ``key`` and ``message``."""
+    return events.select(F.lit("alert").alias("kind"), "key", F.concat(F.lit("Alert:\n"), na("message")).alias("text"))
+
+
+def missing_report_events(failed_runs: DataFrame) -> DataFrame:
+    """Climate report runs that found no report for the day before, as alert events."""
+    day = F.date_sub("run_date", 1).cast("string")
+    return failed_runs.select(
+        F.concat_ws("|", F.lit("climate_report"), "station", day).alias("key"),
+        F.concat(F.lit("No climate report for "), na("station"), F.lit(" on "), day).alias("message"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline.functions.timeutil import iso_instant
 from thermocline.operators import bulletins as BU
 from thermocline.operators import climate as CL
 from thermocline.operators import discussions as DI
@@ -106,8 +107,12 @@ def parse_climate_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports(spark, root).select(*CL.REPORT_COLUMNS)
 
 
-def canonical_reports(spark: SparkSession, root: str) -> DataFrame:
-    return CL.canonical_reports(reports(spark, root)).select(*CL.REPORT_COLUMNS)
+def canonical_reports(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """One report per station and day; with ``as_of`` (an ISO instant) only the day before it, which must exist."""
+    found = CL.canonical_reports(reports(spark, root))
+    if as_of is not None:
+        found = CL.previous_day_reports(found, iso_instant(F.lit(as_of)))
+    return found.select(*CL.REPORT_COLUMNS)
 
 
 def climate_sections(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermocline.functions.timeutil import iso_instant
 from thermocline.operators import flights as FL
+from thermocline.plans.weather import deduped
 from thermocline.session import use_utc
 from thermocline.sources.sinks import publish_table
 from thermocline.sources.tables import read_table
@@ -25,6 +26,12 @@ def departures_gold_build(spark: SparkSession, root: str, loaded_at: str = DEFAU
     return FL.departure_metrics(departures_silver_build(spark, root, loaded_at))
 
 
+def departure_weather_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How departures fared at each station, by the flight category observed before them."""
+    return FL.delays_by_weather(departures_silver_build(spark, root), deduped(spark, root),
+                                read_table(spark, root, "stations"))
+
+
 def run_departures(spark: SparkSession, root: str, silver_path: str, gold_path: str,
                    loaded_at: str = DEFAULT_LOADED_AT) -> DataFrame:
     """Replace the silver table, then rebuild gold from what silver now holds."""

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermocline.operators import climate as CL
 from thermocline.operators import notifications as NO
 from thermocline.operators import observations as O
-from thermocline.plans import briefs, forecasts, monitoring, sensors
+from thermocline.plans import briefs, documents, forecasts, monitoring, sensors
 from thermocline.sources.tables import read_table
 
 
 def render_notifications(spark: SparkSession, root: str) -> DataFrame:
     zones = O.station_zones(read_table(spark, root, "stations"))
+    _, failed_runs = CL.daily_runs(documents.reports(spark, root))
     parts = [
         NO.brief_messages(briefs.daily_brief_stream(spark, root)),
         NO.unknown_product_messages(O.route_envelopes(read_table(spark, root, "obs_envelopes"))),
@@ -19,6 +21,7 @@ def render_notifications(spark: SparkSession, root: str) -> DataFrame:
         NO.trend_messages(sensors.trend_summary(spark, root).join(zones, "station_id")),
         NO.forecast_messages(forecasts.market_edges(spark, root)),
         NO.health_messages(monitoring.host_health_hourly(spark, root)),
+        NO.general_alerts(NO.missing_report_events(failed_runs)),
     ]
     out = parts[0]
     for p in parts[1:]:
