@@ -126,13 +126,17 @@ def explode_contracts(documents: DataFrame) -> DataFrame:
     return documents.select("*", F.explode("contracts").alias("m"))
 
 
-def current_contracts(documents: DataFrame, stations: DataFrame, as_of: Column) -> DataFrame:
-    """Contracts of events dated the station's local day of ``as_of``, as last collected by then."""
+def todays_contracts(documents: DataFrame, stations: DataFrame, as_of: Column) -> DataFrame:
+    """Contracts ``m`` of events dated the station's local day of ``as_of``, as last collected by then."""
     docs = latest_documents(documents, as_of).join(series_zones(stations), "series_ticker")
     today = F.to_date(local_wall(as_of, F.col("time_zone")))
-    docs = docs.filter(F.col("event_date") == today)
+    return explode_contracts(docs.filter(F.col("event_date") == today))
+
+
+def current_contracts(documents: DataFrame, stations: DataFrame, as_of: Column) -> DataFrame:
+    """Today's contracts with the columns of their event."""
     m = F.col("m")
-    return explode_contracts(docs).select(
+    return todays_contracts(documents, stations, as_of).select(
         "series_ticker", "station_id", "event_date", "event_ticker", "title", "sub_title", "category",
         "mutually_exclusive", "status", "winning_market_ticker", "winning_market_subtitle",
         "collected_at_utc", m.ticker.alias("market_ticker"), m.event_ticker.alias("market_event_ticker"),
@@ -142,6 +146,14 @@ def current_contracts(documents: DataFrame, stations: DataFrame, as_of: Column)
         m.result.alias("market_result"))
 
 
+def fits_strikes(temp_f: Column, contract: Column) -> Column:
+    """Whether a whole °F settles a contract as yes; NULL where its type or strikes do not say."""
+    kind = contract.strike_type
+    return (F.when(kind == "less", temp_f < contract.cap_strike)
+            .when(kind == "greater", temp_f > contract.floor_strike)
+            .when(kind == "between", temp_f.between(contract.floor_strike, contract.cap_strike)))
+
+
 def with_prices(df: DataFrame, c: Column) -> DataFrame:
     """Add cents columns from contract struct ``c``."""
     return (df.withColumn("bid_cents", N.cents(c.yes_bid_dollars))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.functions import numeric as N
-from thermocline.functions.timeutil import iso_instant, local_midnight
+from thermocline.functions.timeutil import iso_instant, local_midnight, local_wall
 from thermocline.operators import history as H
 from thermocline.operators import markets as MK
 from thermocline.operators import models as M
@@ -142,6 +142,32 @@ def market_weather_lookup_approx(spark: SparkSession, root: str, as_of: str = DE
     return lookup_at(spark, root, _ts(as_of), approx=True)
 
 
+def current_market_projection(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each of today's contracts: its price, and the day's high projected from the latest observation.
+
+    The projection adds the model's usual remaining rise to the running
+    maximum. Contracts stay without it where there is no observation or model row.
+    """
+    use_utc(spark)
+    now = _ts(as_of)
+    prog = progression(spark, root, now)
+    docs = MK.build_event_documents(*[t.filter(iso_instant("collected_at_utc") <= now) for t in (
+        read_table(spark, root, "market_events"), read_table(spark, root, "market_contracts"))])
+    contracts = MK.with_prices(MK.todays_contracts(docs, read_table(spark, root, "stations"), now), F.col("m"))
+    today = F.to_date(local_wall(now, F.col("time_zone")))
+    latest = (prog.filter((F.col("obs_date_local") == today) & (F.col("obs_ts") <= now)).groupBy("station_id")
+              .agg(F.max(F.struct("obs_ts", "hour_local", "running_max_f", "running_max_f_h")).alias("_now"))
+              .select("station_id", "_now.*").withColumn("bucket_id", M.bucket_id(F.col("running_max_f_h"))))
+    state = latest.join(blended_h(prog), ["station_id", "hour_local", "bucket_id"], "left")
+    high = F.col("running_max_f_h") + F.col("median_h")
+    return contracts.select("station_id", "event_date", "m", "mid_cents").join(state, "station_id", "left").select(
+        "station_id", "event_date", F.col("m.ticker").alias("market_ticker"), "m.yes_sub_title", "obs_ts", "hour_local",
+        "running_max_f", N.from_hundredths(F.col("running_max_f_h") + F.col("p25_h")).alias("projected_p25_f"),
+        N.from_hundredths(high).alias("projected_high_f"),
+        N.from_hundredths(F.col("running_max_f_h") + F.col("p75_h")).alias("projected_p75_f"),
+        MK.fits_strikes(F.floor((high + 50) / 100), F.col("m")).alias("in_bracket"), "mid_cents")
+
+
 def daily_range(spark: SparkSession, root: str) -> DataFrame:
     return O.daily_range(deduped(spark, root))
 
