@@ -6,6 +6,7 @@ from thermocline.plans import flights, flights_sql, monitoring, monitoring_sql
 JOBS = [
     ("departures_silver_build", flights.departures_silver_build, flights_sql.DEPARTURES_SILVER_BUILD),
     ("departures_gold_build", flights.departures_gold_build, flights_sql.DEPARTURES_GOLD_BUILD),
+    ("departure_weather_delays", flights.departure_weather_delays, flights_sql.DEPARTURE_WEATHER_DELAYS),
     ("host_health_check", monitoring.host_health_check, monitoring_sql.HOST_HEALTH_CHECK),
     ("host_health_hourly", monitoring.host_health_hourly, monitoring_sql.HOST_HEALTH_HOURLY),
 ]

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the departures jobs."""
 
+from thermocline.plans.weather_sql import OBSERVATION_CONTEXT
+
 _SILVER = """
 WITH f AS (SELECT unnest(data) AS f FROM departure_batches),
 silver AS (
@@ -32,3 +34,21 @@ SELECT try_cast(flight_date AS DATE) AS flight_date, CAST(hour(dep_scheduled_utc
        airline_name, dep_iata, arr_iata, count(*) AS scheduled_departure_count,
        avg(dep_delay) AS avg_dep_delay_minutes, max(dep_delay) AS max_dep_delay_minutes
 FROM silver GROUP BY ALL"""
+
+DEPARTURE_WEATHER_DELAYS = f"""
+WITH departures AS (
+  SELECT DISTINCT * EXCLUDE (airline_name, airline_iata, airline_icao, flight_number, flight_iata, flight_icao)
+  FROM ({DEPARTURES_SILVER_BUILD})),
+placed AS (
+  SELECT s.station_id, row_number() OVER () AS id, d.*
+  FROM departures d JOIN (SELECT DISTINCT station_id, iata FROM stations) s ON s.iata = d.dep_iata),
+weather AS (
+  SELECT p.id, arg_max(struct_pack(cat := o.flt_cat), o.obs_ts).cat AS flt_cat
+  FROM placed p JOIN ({OBSERVATION_CONTEXT}) o ON o.station_id = p.station_id
+   AND o.obs_ts BETWEEN p.dep_scheduled_utc - INTERVAL 2 HOUR AND p.dep_scheduled_utc
+  GROUP BY p.id)
+SELECT station_id, flt_cat, count(*) AS departure_count,
+       count(*) FILTER (lower(flight_status) = 'cancelled') AS cancelled_count, count(dep_delay) AS delay_count,
+       avg(dep_delay) AS avg_dep_delay_minutes, max(dep_delay)::BIGINT AS max_dep_delay_minutes
+FROM placed LEFT JOIN weather USING (id) GROUP BY station_id, flt_cat
+"""
