@@ -186,6 +186,17 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_quotes_from_inside_benchmark_items_are_found(spark):
+    items = [t[:n] for t, n in zip(sentences(20, 4, 80), (90, 150, 290, 400))]
+    quotes = [(k, a, a + n) for k, item in enumerate(items) for n in (79, 130, 210) for a in range(0, len(item) - n + 1, 7)]
+    texts = [f"{'0 1 2 ' * 9}{items[k][a:b]}{' 3 4 5' * 9}" for k, a, b in quotes]
+    rows = decontamination.find_leaks(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    found = {(r.doc_id, r.item_id): r for r in rows}
+    assert found.keys() == {(i, k) for i, (k, _, _) in enumerate(quotes)}
+    for i, (k, a, b) in enumerate(quotes):
+        assert 60 / len(items[k]) <= found[i, k].matched_share <= min(1, (b - a + 12) / len(items[k]))
+
+
 def test_toxicity_is_learned(spark):
     # "grumble" and words that begin with "snark" stand in for insults.
     bad = [t.replace("river", "grumble").replace("stone", "snarkish") for t in sentences(18, 150)]

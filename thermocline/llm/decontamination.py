@@ -1,6 +1,8 @@
 """Finding benchmark passages in documents, edited ones included, by the q-gram lemma.
 
-Benchmark items are cut into segments. If a segment occurs in a text with at most
+Benchmark items are cut into segments: long ones side by side, which leave room for
+edits, and short ones that overlap, so that a quote of a part of an item holds a
+whole one too. If a segment occurs in a text with at most
 e edits, both share at least length + 1 - q(e + 1) q-grams, on diagonals that lie
 at most e apart. Shared q-grams are therefore counted in overlapping bands of
 diagonals; bands below that bound cannot hold a match, the others are verified by
@@ -9,7 +11,7 @@ an alignment inside the band.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,8 @@ from thermocline.llm.common import documents, small_batches
 
 Q = 10
 SEGMENT = 100
+# A quote of at least WINDOW + STEP - 1 characters holds a whole short segment, wherever it begins.
+WINDOW, STEP = 60, 20
 EDIT_SHARE = 0.06
 BLOCK_CHARS = 2_000_000
 _SLICE_CHARS = 500_000
@@ -49,6 +53,7 @@ class Index:
     """The segments of one block of benchmark items and a sorted list of their q-grams."""
 
     item: list[int]
+    offset: list[int]
     codes: list[np.ndarray]
     edits: np.ndarray
     least: np.ndarray
@@ -59,18 +64,21 @@ class Index:
 
 
 def index_items(items: list[tuple[int, str]], segment: int = SEGMENT, edit_share: float = EDIT_SHARE) -> Index:
-    """Cut items into segments of ``segment`` to twice as many characters and index them.
+    """Cut items into segments and index them.
 
+    The long segments have ``segment`` to twice as many characters, the short ones
+    ``WINDOW`` and begin every ``STEP``; a shorter item is one segment.
     A segment's edits are ``edit_share`` of its length, or fewer where the lemma
     would ask for no common q-gram. Items shorter than a q-gram are left out.
     """
-    owner, codes = [], []
+    owner, offset, codes = [], [], []
     for item, text in items:
         whole = folded(text)
-        for part in np.array_split(whole, max(1, len(whole) // segment)):
-            if len(part) >= Q:
+        for a, b in _cuts(len(whole), segment):
+            if b - a >= Q:
                 owner.append(item)
-                codes.append(part)
+                offset.append(a)
+                codes.append(whole[a:b])
     size = np.array([len(c) for c in codes], np.int64)
     edits = np.minimum((edit_share * size).astype(np.int64), size // Q - 1)
     each = [grams(c) for c in codes]
@@ -79,7 +87,15 @@ def index_items(items: list[tuple[int, str]], segment: int = SEGMENT, edit_share
     seen = np.zeros(1 << _FILTER_BITS, bool)
     seen[gram >> np.uint32(32 - _FILTER_BITS)] = True
     place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in each)])
-    return Index(owner, codes, edits, size + 1 - Q * (edits + 1), gram[order], np.repeat(np.arange(len(codes)), [len(g) for g in each])[order], place[order], seen)
+    return Index(owner, offset, codes, edits, size + 1 - Q * (edits + 1), gram[order], np.repeat(np.arange(len(codes)), [len(g) for g in each])[order], place[order], seen)
+
+
+def _cuts(size: int, segment: int) -> list[tuple[int, int]]:
+    """Where the segments of an item of ``size`` characters begin and end, the long ones first."""
+    parts = max(1, size // segment)
+    edges = [k * (size // parts) + min(k, size % parts) for k in range(parts + 1)]
+    last = max(size - WINDOW, 0)
+    return list(dict.fromkeys([*zip(edges, edges[1:]), *((a, min(a + WINDOW, size)) for a in [*range(0, last, STEP), last])]))
 
 
 def align(segments: list[np.ndarray], text: np.ndarray, low: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,14 +163,30 @@ def _search_slice(part: list[str], first: int, index: Index) -> Iterator[tuple[i
         yield first + owner, s, max(end - len(index.codes[s]) - int(starts[owner]), 0), end - int(starts[owner]), e
 
 
+def _covered(spans: Iterable[tuple[int, int, int]]) -> tuple[int, int]:
+    """Characters of an item under any of its matching (start, end, edits), and the edits in them.
+
+    Where segments overlap, the longer one's edits count.
+    """
+    inside, edits, counted = set(), 0, set()
+    for start, end, n in sorted(spans, key=lambda s: (s[0] - s[1], s[0])):
+        place = range(start, end)
+        if counted.isdisjoint(place):
+            counted.update(place)
+            edits += n
+        inside.update(place)
+    return len(inside), edits
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     ``benchmark`` has item_id and text. An item counts as found when one of its
-    segments (the whole item, if shorter than 200 characters) occurs, upper or lower
-    case and kinds of white space aside. Returns doc_id, item_id, start and end of
-    the region from the first to the last matching segment, matched_share of the
-    item's segments, and the edits in them. Null texts and items match nothing. The
+    segments occurs, upper or lower case and kinds of white space aside; so every
+    verbatim quote of 79 characters or more is found, and shorter items as a whole.
+    Returns doc_id, item_id, start and end of the region from the first to the last
+    matching segment, matched_share of the item's characters that matching segments
+    hold, and the edits in them, counted once where segments overlap. Null texts and items match nothing. The
     items go through in blocks of a bounded size, each against all documents.
     """
     small_batches(docs.sparkSession)
@@ -167,13 +199,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def leaks(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             index = shared.value
-            total = pd.Series(index.item).value_counts()
+            size: dict = {}
+            for item, offset, codes in zip(index.item, index.offset, index.codes):
+                size[item] = max(size.get(item, 0), offset + len(codes))
             for frame in frames:
                 rows = pd.DataFrame(search(frame["text"].tolist(), index), columns=["row", "segment", "start", "end", "edits"])
                 rows = rows.sort_values(["edits", "start"]).drop_duplicates(["row", "segment"])
                 rows["item_id"] = [index.item[s] for s in rows["segment"]]
-                merged = rows.groupby(["row", "item_id"], as_index=False).agg(start=("start", "min"), end=("end", "max"), n=("segment", "size"), edits=("edits", "sum"))
-                merged["matched_share"] = merged["n"] / merged["item_id"].map(total).to_numpy(float)
+                rows["span"] = [(index.offset[s], index.offset[s] + len(index.codes[s]), e) for s, e in zip(rows["segment"], rows["edits"])]
+                merged = rows.groupby(["row", "item_id"], as_index=False).agg(start=("start", "min"), end=("end", "max"), spans=("span", list))
+                covered = [_covered(s) for s in merged["spans"]]
+                merged["matched_share"] = [n / size[i] for (n, _), i in zip(covered, merged["item_id"])]
+                merged["edits"] = [e for _, e in covered]
                 merged["doc_id"] = frame["doc_id"].to_numpy()[merged["row"].to_numpy(int)]
                 yield merged[["doc_id", "item_id", "start", "end", "matched_share", "edits"]]
 
