@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
         out = []
         for text in texts:
             runs = word_runs(text or "", RUN_CHARS) or [""]
-            out.append((build([len(r) for r in runs]), build([len(encode(r, disallowed_special=())) for r in runs])))
+            out.append((build([len(r) for r in runs]), build([len(encode(r, allowed_special="all")) for r in runs])))
         return pd.DataFrame(out, columns=["chars", "tokens"])
 
     counted = replace_columns(docs, token_tree=trees("text"))
@@ -123,7 +123,7 @@ def recount_edited(docs: DataFrame, vocabulary_path: str | None = None) -> DataF
             chars, tokens, done = np.array(chars, np.int32), np.array(tokens, np.int32), 0
             for change in changes if changes is not None else ():
                 start, end, new = change["start"], change["end"], change["text"]
-                text, chars, tokens, n = edit_tree(text or "", chars, tokens, start, end, new or "", lambda s: len(encode(s, disallowed_special=())))
+                text, chars, tokens, n = edit_tree(text or "", chars, tokens, start, end, new or "", lambda s: len(encode(s, allowed_special="all")))
                 done += n
             out.append((text, chars, tokens, done))
         return pd.DataFrame(out, columns=["text", "chars", "tokens", "encoded_chars"])

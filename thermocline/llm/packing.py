@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, length: int = SEQUENCE, keep_ids: bool = False
             rows, owner = [], []
             for k, text in enumerate(batch.column("text")):
                 runs = word_runs(text.as_py() or "", LONG_TEXT)
-                ids = np.concatenate([*(encode(r, disallowed_special=()) for r in runs), [SEPARATOR]]).astype("<u4")
+                ids = np.concatenate([*(encode(r, allowed_special="all") for r in runs), [SEPARATOR]]).astype("<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     data = ids[a:b].tobytes()
