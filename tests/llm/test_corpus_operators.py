@@ -190,6 +190,13 @@ def test_languages_are_told_apart(spark):
     assert language_id.identify_languages(frame(spark, ["a"]), labelled.limit(0)).first().lang_pred == "und"
 
 
+def test_copies_teach_a_language_once(spark):
+    texts = sentences(21, 30)
+    rows = [(t, "en") for t in texts for _ in range(20)]
+    drawn = language_id.training_texts(spark.createDataFrame(rows, "text string, lang string"), 30).collect()
+    assert sorted(r.text for r in drawn) == sorted(texts)
+
+
 def test_edited_benchmark_passages_are_found(spark):
     items = sentences(16, 6, 25)
     changed = items[1][:40] + "zq" + items[1][42:90] + items[1][92:]

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import documents, is_held_out, replace_columns, sample_by_group, small_batches
+from thermocline.llm.common import documents, is_held_out, replace_columns, small_batches, unit_hash
 
 SYMBOLS = 64
 UNKNOWN = "und"
@@ -61,6 +61,14 @@ def text_bits(text: str, symbol: np.ndarray, table: np.ndarray) -> np.ndarray:
                np.zeros(table.shape[1]))
 
 
+def training_texts(labelled: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` different texts of every language; copies of a text count once."""
+    known = labelled.select("text", "lang").where("text is not null and lang is not null")
+    sizes = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("size"))
+    drawn = known.join(F.broadcast(sizes), "lang").where(unit_hash("text") * F.col("size") < per_language)
+    return drawn.select("text", "lang").distinct()
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 400) -> DataFrame:
     """Add lang_pred and score, the chosen language's probability if all were equally likely before.
 
@@ -69,9 +77,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     score 0, and so is every text when nothing was labelled.
     """
     small_batches(docs.sparkSession)
-    known = labelled.select("text", "lang").where("text is not null and lang is not null")
     texts: dict[str, list[str]] = {}
-    for text, lang in sample_by_group(known, "lang", per_language, "text").collect():
+    for text, lang in training_texts(labelled, per_language).collect():
         texts.setdefault(lang, []).append(text)
     model = docs.sparkSession.sparkContext.broadcast(learn(texts))
 
