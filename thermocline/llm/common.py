@@ -92,10 +92,10 @@ class Words:
     text_ends: np.ndarray
 
 
-def split_words(texts: list[str | None]) -> Iterator[Words]:
+def split_words(texts: list[str | None], between: np.ndarray = _SPACE) -> Iterator[Words]:
     """All words of all texts, in slices of about ``SLICE_BYTES``.
 
-    Words are the runs between ASCII white space, with A-Z in lower case. The words
+    Words are the runs of bytes outside ``between``, by default ASCII white space, with A-Z in lower case. The words
     of a slice's k-th text begin at ``text_ends[k]`` and end before
     ``text_ends[k + 1]``; the slice's first text is number ``first``. Memory follows
     the slice, or the longest text where that is longer.
@@ -104,17 +104,17 @@ def split_words(texts: list[str | None]) -> Iterator[Words]:
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "surrogatepass")
         if part and size + len(data) > SLICE_BYTES:
-            yield _split_slice(first, part)
+            yield _split_slice(first, part, between)
             first, size, part = i, 0, []
         part.append(data)
         size += len(data) + 1
     if part:
-        yield _split_slice(first, part)
+        yield _split_slice(first, part, between)
 
 
-def _split_slice(first: int, part: list[bytes]) -> Words:
+def _split_slice(first: int, part: list[bytes], between: np.ndarray) -> Words:
     raw = _LOWER[np.frombuffer(b" " + b" ".join(part) + b" ", np.uint8)]
-    space = _SPACE[raw]
+    space = between[raw]
     turn = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = turn[::2], turn[1::2]
     up, down = _power_tables(len(raw))
