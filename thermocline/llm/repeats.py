@@ -23,19 +23,20 @@ from thermocline.llm.suffixes import sort_suffixes
 
 LENGTH = 400
 RUN_STEPS = 6
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 1_000_000
 ROUNDS = 8
-_SLICE = 1_000_000
+# Small enough for the working arrays to stay in a core's cache.
+_SLICE = 50_000
 # UTF-8 never has this byte.
 _BORDER = b"\xff"
 
 
 def least_hashes(data: np.ndarray, length: int, run_steps: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every run of 2^``run_steps`` bytes, and for every window of ``length`` bytes the least of those in it."""
-    hashes = mix(data.astype(np.uint64) + np.uint64(mix(np.array([salt + 1], np.uint64))[0] >> np.uint64(8)))
+    hashes = mix(np.arange(1 + 256 * salt, 257 + 256 * salt, dtype=np.uint64))[data]
     for k in range(run_steps):
         hashes = hashes[:-(1 << k)] * np.uint64(0x9E3779B97F4A7C15 + 2 * k) + hashes[1 << k:]
-    hashes = mix(hashes ^ np.uint64(salt))
+    hashes = mix(hashes)
     width, n = length - (1 << run_steps) + 1, len(data) - length + 1
     blocks = np.full(-(-len(hashes) // width) * width, np.iinfo(np.uint64).max)
     blocks[:len(hashes)] = hashes
@@ -92,15 +93,16 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, run_steps: int = RU
             out["id"] = frame["id"].to_numpy()[out.pop("row").to_numpy(int)]
             yield out[["id", "at", "n", "key", "again", "piece"]]
 
-    pieces = cut_lineage(texts.mapInPandas(cut, "id binary, at long, n long, key long, again boolean, piece binary"))
-    kinds = pieces.groupBy("key", "piece").agg(F.count("*").alias("copies"), F.first("n").alias("n"), F.first("again").alias("again"), F.min(F.struct("id", "at")).alias("one"))
+    pieces = cut_lineage(texts.mapInPandas(cut, "id binary, at long, n long, key long, again boolean, piece binary").withColumn("line", F.monotonically_increasing_id()))
+    kinds = pieces.groupBy("key", "piece").agg(F.count("*").alias("copies"), F.first("n").alias("n"), F.first("again").alias("again"), F.min("line").alias("line"))
     size = F.sum(F.col("n") + length).alias("bytes")
     shared = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all"), F.max("again").alias("any"), size).where("all > 1 or any")
     kinds = cut_lineage(kinds.join(shared, "key"))
     whole = kinds.where("copies > 1").select("piece", F.lit(0).cast("long").alias("first"), F.col("n").alias("end"))
 
     compared = kinds.where("kinds > 1 or again")
-    places = compared.groupBy("one.id").agg(F.collect_list(F.struct("one.at", "n", "piece", "key", "bytes")).alias("places"))
+    ones = compared.select("line", "bytes").join(pieces, "line")
+    places = ones.groupBy("id").agg(F.collect_list(F.struct("at", "n", "piece", "key", "bytes")).alias("places"))
     wanted = texts.join(places.select("id"), "id", "left_semi").groupBy("id").agg(F.first("data").alias("data")).join(places, "id")
     apart = wanted.select("data", F.explode("places").alias("p"))
     data = F.substring("data", F.col("p.at").cast("int") + 1, (F.col("p.n") + length - 1).cast("int"))

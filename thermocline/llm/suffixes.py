@@ -7,7 +7,7 @@ every line only grows at its end. All lines lie one after another in a single ar
 (suffix, common prefix) entries, which moves to a temporary file when it is large and
 is read once from each side. The few suffixes that start the process, an S after an L,
 are named by their text up to the next such suffix and sorted by recursion on the names,
-until most names are different.
+until names repeat too seldom for that to pay.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import tempfile
 import numpy as np
 
 MEMORY_BYTES = 128_000_000
+# Names that repeat less often than this on average are sorted without another recursion.
+OFTEN = 50
 _STEP = 1 << 16
 
 
@@ -162,7 +164,7 @@ def induce(text: np.ndarray, rising: np.ndarray, symbols: int, seeds: np.ndarray
 
 
 def sort_names(names: np.ndarray) -> np.ndarray:
-    """The suffixes of a string of mostly different symbols in order: ties are broken by ever longer continuations."""
+    """The suffixes of a string of many different symbols in order: ties are broken by ever longer continuations."""
     n = len(names)
     open_, rank = np.arange(n), np.zeros(n, np.int64)
     key, reach = names.astype(np.int64), 0
@@ -204,6 +206,6 @@ def sort_suffixes(text: np.ndarray, symbols: int = 256, cap: int = 0) -> tuple[n
             named = np.empty(len(seeds), np.int32)
             named[number] = names
             different = int(names[-1]) + 1
-            rough = seeds[sort_names(named) if 2 * different > len(named) else sort_suffixes(named, different)[0]]
+            rough = seeds[sort_names(named) if OFTEN * different > len(named) else sort_suffixes(named, different)[0]]
         seeds = rough
     return induce(text, rising, symbols, seeds, cap)
