@@ -168,13 +168,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, run_steps: int = RUN_S
     def cut(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
         return without(texts, windows, length)
 
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    name = F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")).cast("binary"), F.lit(b":"), data)))
+    text = lambda name: F.coalesce(F.col(name).cast("binary"), F.lit(b""))
+    name = F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")).cast("binary"), F.lit(b":"), text("text"))))
     own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("kept", "removed")]
-    rows = docs.select(F.struct(*own).alias("row"), name.alias("id"), data.alias("data"))
-    windows = repeated_windows(rows.select("id", "data"), length, run_steps, shard_bytes)
+    windows = repeated_windows(docs.select(name.alias("id"), text("text").alias("data")), length, run_steps, shard_bytes)
     by_row = windows.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("windows"))
-    return rows.join(by_row, "id", "left").select("row", cut("data", "windows").alias("cut")).select("row.*", "cut.*")
+    rows = docs.select(F.struct(*own).alias("row"), name.alias("id")).join(by_row, "id", "left")
+    return rows.select("row", cut(text("row.text"), "windows").alias("cut")).select("row.*", "cut.*")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
