@@ -1,33 +1,54 @@
 """Sensor ingest and alerts as streams, in several deliveries with restarts, against the batch jobs."""
 
+import json
+
 from pyspark.sql import functions as F
 
-from thermocline.operators import observations as O
 from thermocline.plans import sensors as SP
 from thermocline.schemas import OBS_ENVELOPES, SENSOR_READINGS, STATIONS
-from thermocline.streaming.sensors import run_sensor_ingest, run_spike_alerts
+from thermocline.streaming.alerts import judge_deliveries, run_spike_alerts
+from thermocline.streaming.sensors import run_sensor_ingest
+
+
+def thirds(df, column):
+    """The rows in three parts by time, each cut between two values of ``column``."""
+    values = sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+    a, b = values[len(values) // 3], values[2 * len(values) // 3]
+    c = F.coalesce(F.col(column), F.lit(""))
+    return [df.filter(c <= a), df.filter((c > a) & (c <= b)), df.filter(c > b)]
 
 
-def test_stream_equals_batch(spark, root_small, scratch):
+def test_streams_equal_batch(spark, root_small, scratch):
     readings = spark.read.schema(SENSOR_READINGS).parquet(f"{root_small}/sensor_readings.parquet")
     stations = spark.read.schema(STATIONS).parquet(f"{root_small}/stations.parquet")
-    env = O.with_ingest_ts(spark.read.schema(OBS_ENVELOPES).parquet(f"{root_small}/obs_envelopes.parquet"))
-    obs = O.stage_observations(env, stations)
-    files = sorted(r[0] for r in readings.select("source_file").distinct().collect())
-    cuts = [files[len(files) // 3], files[2 * len(files) // 3]]
-    chunks = [readings.filter(F.col("source_file") <= cuts[0]),
-              readings.filter((F.col("source_file") > cuts[0]) & (F.col("source_file") <= cuts[1])),
-              readings.filter(F.col("source_file") > cuts[1])]
-    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
-    for chunk in chunks:
-        # Each delivery lands a batch of whole files; every run restarts from the checkpoint.
-        chunk.coalesce(1).write.mode("append").parquet(src)
-        tables = run_sensor_ingest(spark, src, out, ckpt, stations, lambda: obs)
+    polls = spark.read.schema(OBS_ENVELOPES).parquet(f"{root_small}/obs_envelopes.parquet")
+    src, out, alerts_dir = f"{scratch}/src", f"{scratch}/out", f"{scratch}/alerts"
+    parts = list(zip(thirds(readings, "source_file"), thirds(polls, "ingest_ts_utc")))
+    for k, (sensor_part, poll_part) in enumerate(parts):
+        # Both feeds land more files, and every run restarts from its checkpoint. The last one knows that all has landed.
+        sensor_part.coalesce(1).write.mode("append").parquet(src)
+        poll_part.coalesce(1).write.mode("append").parquet(f"{scratch}/polls")
+        tables = run_sensor_ingest(spark, src, out, f"{scratch}/ckpt", stations)
+        until = ["2025-10-25T00:00:00Z", "2025-11-01T00:00:00Z", "2025-12-31T00:00:00Z"][k]
+        alerts = run_spike_alerts(spark, f"{out}/highs", f"{scratch}/polls", stations, alerts_dir, f"{scratch}/alerts-ckpt", until)
     assert sorted(tables.collect()) == sorted(SP.sensor_5min_ingest(spark, root_small).collect())
-    comps = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/comparisons")
     want = SP.compare_daily_highs(spark, root_small)
-    assert sorted(comps.select(*want.columns).collect()) == sorted(want.collect())
-    alerts = run_spike_alerts(spark, f"{out}/comparisons", f"{scratch}/alerts", f"{scratch}/alerts-ckpt")
-    assert sorted(alerts.collect()) == sorted(SP.spike_alerts(spark, root_small).collect())
+    judged = spark.read.parquet(f"{alerts_dir}/comparisons").select(*want.columns)
+    assert sorted(judged.collect()) == sorted(want.collect())
+    assert sorted(alerts.collect()) == sorted(SP.spike_alerts(spark, root_small).collect()) != []
+    outbox = spark.read.parquet(f"{alerts_dir}/outbox")
+    assert outbox.count() == outbox.select("key").distinct().count() == alerts.count()
+    # All days are closed by the last tick, so none has a state left.
+    state = spark.read.format("statestore").load(f"{scratch}/alerts-ckpt")
+    assert state.count() == 0
     snaps = spark.read.option("header", True).csv(f"{out}/snapshots")
     assert snaps.count() > 0 and snaps.filter(F.col("valid").rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{2}:\d{2}$")).count() == snaps.count()
+
+
+def test_official_high_is_the_one_known_then():
+    # An observation lands as 68 °F at 10 and is corrected to 64 °F at 12.
+    held = {"waiting": [[11, "f1", 70, 1], [13, "f2", 70, 2], [20, "f3", 75, 1]], "known": {}, "last": [None, None],
+            "landed": [[12, 5, "b", 0, 64], [10, 5, "a", 0, 68]]}
+    assert judge_deliveries(held, 15) == [("f1", 70, 1, 68, 2, "first_alert"), ("f2", 70, 2, 64, 6, "high_tied_again")]
+    assert held["waiting"] == [[20, "f3", 75, 1]] and json.loads(json.dumps(held)) == held
+    assert judge_deliveries(held, 20) == [("f3", 75, 1, 64, 11, "new_high")]
