@@ -1,11 +1,15 @@
 """Sensor ingest and alerts as streams, in several deliveries with restarts, against the batch jobs."""
 
+import glob
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from thermocline.plans import sensors as SP
 from thermocline.schemas import OBS_ENVELOPES, SENSOR_READINGS, STATIONS
+from thermocline.streaming import sensors
 from thermocline.streaming.alerts import judge_deliveries, run_spike_alerts
 from thermocline.streaming.sensors import run_sensor_ingest
 
@@ -41,6 +45,13 @@ def test_streams_equal_batch(spark, root_small, scratch):
     # All days are closed by the last tick, so none has a state left.
     state = spark.read.format("statestore").load(f"{scratch}/alerts-ckpt")
     assert state.count() == 0
+    # Each run deletes its snapshots of days that are over; days that a restart divides keep those of the earlier run.
+    days = {(r.station_id, str(r.obs_date_local)) for r in tables.select("station_id", "obs_date_local").distinct().collect()}
+    final = spark.read.parquet(f"{out}/final").select(*tables.columns)
+    open_days = tables.where("obs_date_local >= '2025-11-18'")
+    assert sorted(final.unionByName(open_days.join(final, ["station_id", "obs_date_local"], "left_anti")).collect()) == sorted(tables.collect())
+    left = {tuple(p.split("=")[1] for p in os.path.relpath(f, f"{out}/snapshots").split(os.sep)[:2]) for f in glob.glob(f"{out}/snapshots/*/*/*/*.csv")}
+    assert left < days and len(left) <= 3 * 2 * len({s for s, _ in days}) < len(days)
     snaps = spark.read.option("header", True).csv(f"{out}/snapshots")
     assert snaps.count() > 0 and snaps.filter(F.col("valid").rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{2}:\d{2}$")).count() == snaps.count()
 
@@ -52,3 +63,30 @@ def test_official_high_is_the_one_known_then():
     assert judge_deliveries(held, 15) == [("f1", 70, 1, 68, 2, "first_alert"), ("f2", 70, 2, 64, 6, "high_tied_again")]
     assert held["waiting"] == [[20, "f3", 75, 1]] and json.loads(json.dumps(held)) == held
     assert judge_deliveries(held, 20) == [("f3", 75, 1, 64, 11, "new_high")]
+
+
+def test_stop_between_publishing_and_deleting_loses_nothing(spark, scratch, monkeypatch):
+    stations = spark.createDataFrame([("KAAA", "UTC", [])], "station_id string, time_zone string, sensor_aliases array<string>")
+    reading = lambda hour, temp: (f"mesonet/f/2025110{1 + hour // 24}_{hour % 24:02d}00.nc", "KAAA", 1761955200 + 3600 * hour, temp, "C", None, None)
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    run = lambda: run_sensor_ingest(spark, src, out, f"{scratch}/ckpt", stations)
+    land = lambda *rows: spark.createDataFrame(rows, SENSOR_READINGS).coalesce(1).write.mode("append").parquet(src)
+    snapshots = lambda: sorted(glob.glob(f"{out}/snapshots/*/*/*/*.csv"))
+    land(reading(1, 10.0), reading(2, 12.0))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    delete = sensors._delete
+    assert run().count() == 2 and len(snapshots()) == 1
+    land(reading(3, 11.0), reading(25, 9.0))
+    monkeypatch.setattr(sensors, "_delete", stop)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    final = spark.read.parquet(f"{out}/final")
+    assert [r.temp_f for r in final.orderBy("valid").collect()] == [50, 54, 52] and len(snapshots()) == 3
+    monkeypatch.setattr(sensors, "_delete", delete)
+    assert run().count() == 4
+    # The repeated batch wrote its snapshots anew and deleted that of the finished day.
+    assert [f.split("obs_date_local=")[1][:10] for f in snapshots()] == ["2025-11-01", "2025-11-02"]
+    assert [r.temp_f for r in spark.read.parquet(f"{out}/final").orderBy("valid").collect()] == [50, 54, 52]
