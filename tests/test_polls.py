@@ -1,10 +1,12 @@
 """Poll admission: worked case, a record-by-record replay, and stream equals batch across a restart."""
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from thermocline.operators import polls as P
 from thermocline.plans import polls as PP
 from thermocline.schemas import OBS_ENVELOPES
+from thermocline.sources.sinks import land_envelopes
 from thermocline.streaming.polls import run_poll_ingest
 
 
@@ -78,7 +80,31 @@ def test_envelopes_hold_admitted_records_oldest_first(spark, root_small):
     admitted = P.admit_new_records(P.poll_records(env, "metar"))
     per_poll = {r.file_path: r["count"] for r in admitted.groupBy("file_path").count().collect()}
     landed = P.envelopes_of(admitted, "metar").collect()
-    assert {r.source_poll: r.new_record_count for r in landed} == per_poll
+    assert {r.poll_file: r.new_record_count for r in landed} == per_poll
     for r in landed:
         times = [x.reportTime for x in r.records]
         assert times == sorted(times)
+
+
+def test_envelopes_land_once(spark, scratch):
+    # Made-up polls: the second repeats a record and brings two that have no time or no text.
+    rec = lambda t, raw: {"icaoId": "KSFO", "reportTime": t, "rawOb": raw}
+    rows = [("p1", "2025-01-01T10:05:00Z", "obs", " Metar", "KSFO", "http://a", 7, [rec("2025-01-01T10:00:00Z", "B"), rec("2025-01-01T09:00:00Z", "A"), rec(None, "?")]),
+            ("p2", "2025-01-02T11:05:00Z", None, "METAR", None, None, 2, [rec("2025-01-01T11:00:00Z", None)]),
+            ("p3", "2025-01-02T11:06:00Z", "obs", "METAR", "KSFO", "http://b", 1, [rec("2025-01-01T10:00:00Z", "B")])]
+    env = spark.createDataFrame(rows, OBS_ENVELOPES)
+    envelopes = P.envelopes_of(P.admit_new_records(P.poll_records(env, "metar")), "metar")
+    lake = f"{scratch}/lake"
+    assert land_envelopes(envelopes, lake).count() == 2
+    changed = envelopes.withColumn("source", F.lit("changed"))
+    assert land_envelopes(changed, lake).count() == 0
+    got = sorted((r.poll_file, r.station, r.source, r.request_url, r.ingest_ts_utc, r.new_record_count, [x.rawOb for x in r.records]) for r in spark.read.parquet(lake).collect())
+    assert got == [("p1", "KSFO", "obs", "http://a", "2025-01-01T10:05:00Z", 3, ["?", "A", "B"]), ("p2", None, None, None, "2025-01-02T11:05:00Z", 1, [None])]
+
+
+def test_landed_envelopes_hold_what_polls_admit(spark, root_mid):
+    landed = PP.landed_envelopes(spark, root_mid)
+    said = landed.select("poll_file", F.explode("raw_texts").alias("raw")).collect()
+    want = [(r.file_path, r.raw_ob) for r in PP.metar_poll_ingest(spark, root_mid).collect()] + [(r.file_path, r.raw_taf) for r in PP.taf_poll_ingest(spark, root_mid).collect()]
+    assert sorted(map(str, said)) == sorted(str(Row(poll_file=f, raw=t)) for f, t in want) != []
+    assert landed.where("new_record_count != size(raw_texts)").isEmpty() and landed.count() == landed.select("poll_file").distinct().count()

@@ -90,3 +90,14 @@ def test_stop_between_publishing_and_deleting_loses_nothing(spark, scratch, monk
     # The repeated batch wrote its snapshots anew and deleted that of the finished day.
     assert [f.split("obs_date_local=")[1][:10] for f in snapshots()] == ["2025-11-01", "2025-11-02"]
     assert [r.temp_f for r in spark.read.parquet(f"{out}/final").orderBy("valid").collect()] == [50, 54, 52]
+
+
+def test_snapshots_read_back_equal_day_tables(spark, root_small):
+    lines = sensors.sensor_snapshot_files(spark, root_small)
+    days = SP.sensor_5min_ingest(spark, root_small)
+    assert sensors.snapshot_differences(lines, days).isEmpty()
+    got = [(r.station_id, r.obs_date_local, r.valid, r.temp_f) for r in lines.orderBy("station_id", "obs_date_local", "line_no").collect()]
+    want = days.orderBy("station_id", "valid").collect()
+    assert got == [(r.station_id, r.obs_date_local, f"{r.valid.month}/{r.valid.day}/{r.valid.year} {r.valid:%H:%M}", r.temp_f) for r in want]
+    changed = days.withColumn("temp_f", F.when(F.minute("valid") == 0, 1).otherwise(F.col("temp_f")))
+    assert {r.surplus for r in sensors.snapshot_differences(lines, changed).collect()} == {1, -1}

@@ -35,7 +35,7 @@ def poll_records(envelopes: DataFrame, product: str) -> DataFrame:
     time_text = rec.reportTime if product == "metar" else rec.issueTime
     raw = rec.rawOb if product == "metar" else rec.rawTAF
     return envelope_records(env).select(
-        "station", "file_path", "ingest_ts", F.col("record_pos").cast("int").alias("record_pos"),
+        "station", "file_path", "ingest_ts", "source", "request_url", "ingest_ts_utc", F.col("record_pos").cast("int").alias("record_pos"),
         iso_instant(time_text).alias("record_ts"),
         F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in (rec.icaoId, time_text, raw)]).alias("record_id"),
         "rec")
@@ -87,14 +87,16 @@ def taf_columns(admitted: DataFrame) -> DataFrame:
 
 
 def envelopes_of(admitted: DataFrame, product: str) -> DataFrame:
-    """One landed envelope per station and poll: admitted records oldest first and their count."""
-    item = F.struct(F.col("record_ts").alias("_t"), F.col("record_pos").alias("_p"), F.col("rec").alias("r"))
-    return (admitted.groupBy("station", "file_path", "ingest_ts")
+    """One envelope per poll: what it asked, where and when, and its admitted records, oldest first and whole.
+
+    Records without a time come first, records of one time in the poll's order.
+    """
+    item = F.struct(F.col("record_ts").isNotNull().alias("_timed"), F.col("record_ts").alias("_t"), F.col("record_pos").alias("_p"), F.col("rec").alias("r"))
+    return (admitted.groupBy("file_path", "station", "source", "request_url", "ingest_ts_utc", "ingest_ts")
             .agg(F.array_sort(F.collect_list(item)).alias("_items"))
-            .select("station", F.col("file_path").alias("source_poll"), "ingest_ts",
-                    F.lit(product).alias("product"),
-                    F.size("_items").cast("int").alias("new_record_count"),
-                    F.transform("_items", lambda x: x["r"]).alias("records")))
+            .select(F.col("file_path").alias("poll_file"), F.lit(product).alias("product"), "station", "source", "request_url", "ingest_ts_utc",
+                    F.size("_items").cast("int").alias("new_record_count"), F.transform("_items", lambda x: x["r"]).alias("records"),
+                    F.coalesce(F.to_date("ingest_ts"), F.lit("0001-01-01").cast("date")).alias("landed_on")))
 
 
 # Streaming form -------------------------------------------------------------------
@@ -102,7 +104,8 @@ def envelopes_of(admitted: DataFrame, product: str) -> DataFrame:
 STATE_SCHEMA = "mark_us LONG, ids ARRAY<STRING>"
 ADMIT_SCHEMA = T.StructType([
     T.StructField("station", T.StringType()), T.StructField("file_path", T.StringType()),
-    T.StructField("ingest_ts", T.TimestampType()), T.StructField("record_pos", T.IntegerType()),
+    T.StructField("ingest_ts", T.TimestampType()), T.StructField("source", T.StringType()),
+    T.StructField("request_url", T.StringType()), T.StructField("ingest_ts_utc", T.StringType()), T.StructField("record_pos", T.IntegerType()),
     T.StructField("record_ts", T.TimestampType()), T.StructField("record_id", T.StringType()),
     T.StructField("rec_json", T.StringType()),
 ])

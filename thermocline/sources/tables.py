@@ -18,8 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read table ``name`` as a file stream; each new file is an arrival."""
-    return (spark.readStream.schema(schemas.TABLES[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(table_path(root, name)))
+def stream_path(root: str, name: str) -> str:
+    """Table ``name`` for a file stream: a pattern, since a stream can't be given a single file by its name."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"

@@ -2,9 +2,9 @@
 
 Each micro-batch admits records against the per-station mark held in Spark
 state, then writes (1) one envelope per station and poll with its admitted
-records oldest first and (2) the admitted record rows. Both writes are keyed
-by the micro-batch id, so a batch replayed after a failure overwrites its own
-output instead of duplicating it; the state (the mark) is committed by Spark
+records oldest first and (2) the admitted record rows. Envelopes land once and never
+change; record rows are keyed by the micro-batch id, so a batch replayed after a
+failure overwrites its own rows instead of duplicating them; the state (the mark) is committed by Spark
 only after the batch's writes succeed.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from thermocline.operators import polls as P
 from thermocline.schemas import OBS_ENVELOPES, OBS_RECORD
+from thermocline.sources.sinks import land_envelopes
 
 
 def _sink(out_dir: str, product: str):
@@ -23,7 +24,7 @@ def _sink(out_dir: str, product: str):
         admitted = batch.withColumn("rec", F.from_json("rec_json", OBS_RECORD)).drop("rec_json")
         shaped = P.metar_columns(admitted) if product == "metar" else P.taf_columns(admitted)
         shaped.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
-        P.envelopes_of(admitted, product).write.mode("overwrite").parquet(f"{out_dir}/envelopes/batch={batch_id}")
+        land_envelopes(P.envelopes_of(admitted, product), f"{out_dir}/envelopes")
         batch.unpersist()
     return write
 
