@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.llm.common import remove_folder, shared_folder
@@ -16,28 +16,41 @@ from thermocline.llm.toxicity import score_toxicity
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def beside(docs: DataFrame, *working: Column) -> DataFrame:
+    """Each document as one column, row, beside the ``working`` ones, so that no column of it can be lost or mistaken."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *working)
+
+
+def by_number(docs: DataFrame) -> DataFrame:
+    """Documents named by their place in the table, since ids may repeat or be missing. Stages read stored tables, where places stay."""
+    return beside(docs, F.monotonically_increasing_id().alias("doc_id"), F.col("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the network, trained on the labelled ones among them, calls toxic."""
+    """Drop documents that the network, trained on the labelled ones among them, calls toxic. Those without words stay."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    return score_toxicity(docs, labels).where("predicted = 0").select(docs.columns)
+    return score_toxicity(beside(docs, F.col("doc_id"), F.col("text")), labels).where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word runs."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares four fifths of its five-word runs; repeated rows are such a group."""
+    rows = by_number(docs)
+    dropped = near_duplicates(rows).where(~F.col("kept")).select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = by_number(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
+    return rows.join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data and secrets in the texts by their kind."""
-    clean = redact(find_private_data(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace personal data and secrets in the texts by their kind, and count the characters anew."""
+    clean = redact(find_private_data(beside(docs, F.col("text"))))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return clean.select(*[(new[f.name].cast(f.dataType) if f.name in new else F.col(f"row.`{f.name}`")).alias(f.name) for f in docs.schema])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -48,6 +48,16 @@ def replace_columns(df: DataFrame, **columns: Column) -> DataFrame:
                      *[value.alias(name) for name, value in columns.items()])
 
 
+def boxed(df: DataFrame, *results: str, **columns: Column) -> DataFrame:
+    """Working ``columns`` beside ``row``, which holds the columns of ``df`` except those named like one of ``results``.
+
+    So no name of the caller's can clash with a working one; ``row.*`` gives them back.
+    """
+    taken = {name.lower() for name in results}
+    own = F.struct(*[df[f"`{name}`"] for name in df.columns if name.lower() not in taken])
+    return df.select(own.alias("row"), *[value.alias(name) for name, value in columns.items()])
+
+
 def unit_hash(*columns: str) -> Column:
     """A number in [0, 1) that depends on the values alone, for samples that a rerun draws again."""
     return (F.xxhash64(*columns).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52)))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import replace_columns, small_batches
+from thermocline.llm.common import boxed, replace_columns, small_batches
 from thermocline.llm.tokens import encoder, vocabulary, word_runs
 
 RUN_CHARS = 512
@@ -128,6 +128,6 @@ def recount_edited(docs: DataFrame, vocabulary_path: str | None = None) -> DataF
             out.append((text, chars, tokens, done))
         return pd.DataFrame(out, columns=["text", "chars", "tokens", "encoded_chars"])
 
-    edited = replace_columns(docs, edited=apply("text", "token_tree", "edits"))
-    return replace_columns(edited, text=F.col("edited.text"), n_tokens=F.col("edited.tokens")[1].cast("long"),
-                           token_tree=F.struct("edited.chars", "edited.tokens"), encoded_chars=F.col("edited.encoded_chars")).drop("edited")
+    edited = boxed(docs, "text", "n_tokens", "token_tree", "encoded_chars", edited=apply("text", "token_tree", "edits"))
+    return edited.select("row.*", "edited.text", F.col("edited.tokens")[1].cast("long").alias("n_tokens"),
+                         F.struct("edited.chars", "edited.tokens").alias("token_tree"), "edited.encoded_chars")

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import documents, is_held_out, replace_columns, small_batches, unit_hash
+from thermocline.llm.common import boxed, documents, is_held_out, small_batches, unit_hash
 
 SYMBOLS = 64
 UNKNOWN = "und"
@@ -96,8 +96,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    guessed = replace_columns(docs, guess=predict(lettered))
-    return replace_columns(guessed, lang_pred=F.col("guess.lang_pred"), score=F.col("guess.score")).drop("guess")
+    return boxed(docs, "lang_pred", "score", guess=predict(lettered)).select("row.*", "guess.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -136,6 +136,9 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, nearly_full: float = 0.998,
         done = final if done is None else done.unionByName(final)
         if last:
             break
+    else:
+        # What the last round joined counts, even if it is no full sequence.
+        done = done if done is None else done.unionByName(items)
     if done is None:
         return placed.drop("fill")
     moves = done.select(F.explode("parts").alias("p"), F.element_at("parts", 1)["part"].alias("joined")).select("p.part", "p.shift", "joined")

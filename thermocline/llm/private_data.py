@@ -13,10 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline.functions.text import let
 from thermocline.llm.common import documents, replace_columns
 
 NEAR = 40
 LEAST_SCORE = 0.5
+BLOCK = 1000
+SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
 def digits(value: Column) -> Column:
@@ -68,21 +71,54 @@ KINDS = (
 CERTAIN = ("email", "ip", "card", "phone")
 
 
+def running(values: Column, join: Callable[[Column, Column], Column], start: Column, levels: int = 3) -> Column:
+    """For each value what ``join`` makes of ``start`` and all values before it.
+
+    Values go in blocks of 16, whose own results go the same way, ``levels`` deep; so the
+    work hardly grows faster than the number of values.
+    """
+    none = F.slice(F.array(start), 1, 0)
+    def along(block: Column, first: Column) -> Column:
+        step = lambda a, v: F.struct(join(a["now"], v).alias("now"), F.concat(a["seen"], F.array(a["now"])).alias("seen"))
+        return F.aggregate(block, F.struct(first.alias("now"), none.alias("seen")), step, lambda a: a["seen"])
+
+    def by_block(held: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(held) - 1) / 16).cast("int")), lambda b: F.slice(held, b * 16 + 1, F.lit(16)))
+        whole = lambda found: F.flatten(F.zip_with(found, running(F.transform(found, lambda block: F.aggregate(block, start, join)), join, start, levels - 1), along))
+        return F.when(F.size(held) <= 16, along(held, start)).otherwise(let(blocks, whole))
+
+    return let(values, by_block) if levels > 1 else along(values, start)
+
+
+def text_blocks(text: Column) -> Column:
+    """The text in blocks of ``BLOCK`` characters, as finding a place in a string takes time up to that place."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def part(blocks: Column, start: Column, size: Column) -> Column:
+    """``size`` characters from ``start`` on."""
+    first = F.floor(start / BLOCK).cast("int")
+    held = F.slice(blocks, first + 1, F.floor((start + size) / BLOCK).cast("int") - first + 1)
+    return F.substr(F.array_join(held, ""), start % BLOCK + 1, size)
+
+
 def find(text: Column, kind: Kind) -> Column:
     """Confirmed matches of one kind as (kind, start, end, score), in code points, in order."""
     gaps, hits = F.split(text, F.lit(kind.pattern), -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     pairs = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), hits.alias("hit"))
-    none = F.array().cast("array<struct<hit:string,start:int,end:int>>")
-    step = lambda a, p: F.struct(
-        (a["at"] + p["gap"] + F.coalesce(F.length(p["hit"]), F.lit(0))).alias("at"),
-        F.when(p["hit"].isNull(), a["found"]).otherwise(F.concat(a["found"], F.array(F.struct(
-            p["hit"].alias("hit"), (a["at"] + p["gap"]).alias("start"), (a["at"] + p["gap"] + F.length(p["hit"])).alias("end"))))).alias("found"))
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda a: a["found"])
-    around = lambda m: F.lower(F.substr(text, F.greatest(m["start"] - NEAR, F.lit(0)) + 1, m["end"] - m["start"] + 2 * NEAR))
-    scored = F.transform(F.filter(found, lambda m: kind.confirm(m["hit"])), lambda m: F.struct(
-        F.lit(kind.name).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
-        (F.lit(kind.score) + F.when(around(m).rlike(kind.words), 0.4).otherwise(0.0)).alias("score")))
-    return scored if kind.name in CERTAIN else F.filter(scored, lambda m: m["score"] >= LEAST_SCORE)
+    size = lambda p: p["gap"] + F.coalesce(F.length(p["hit"]), F.lit(0))
+    placed = lambda p: F.zip_with(p, running(F.transform(p, size), lambda a, v: a + v, F.lit(0)), lambda m, at: F.struct(
+        m["hit"].alias("hit"), (at + m["gap"]).alias("start"), (at + m["gap"] + F.length(m["hit"])).alias("end")))
+    found = F.filter(let(pairs, placed), lambda m: m["hit"].isNotNull() & kind.confirm(m["hit"]))
+
+    def scored(matches: Column, blocks: Column) -> Column:
+        around = lambda m: F.lower(part(blocks, F.greatest(m["start"] - NEAR, F.lit(0)), m["end"] - m["start"] + 2 * NEAR))
+        return F.transform(matches, lambda m: F.struct(
+            F.lit(kind.name).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+            (F.lit(kind.score) + F.when(around(m).rlike(kind.words), 0.4).otherwise(0.0)).alias("score")))
+
+    out = let(found, lambda f: F.when(F.size(f) == 0, F.array().cast(SPANS)).otherwise(let(text_blocks(text), lambda b: scored(f, b))))
+    return out if kind.name in CERTAIN else F.filter(out, lambda m: m["score"] >= LEAST_SCORE)
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
@@ -99,13 +135,16 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """Replace every span of ``find_private_data`` by its kind in brackets; overlapping spans leave no part behind."""
     spans = F.array_sort(F.transform("private_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    seen = lambda i: F.coalesce(F.array_max(F.transform(F.slice("spans", F.lit(1), i), lambda s: s["end"])), F.lit(0))
-    piece = lambda s, i: F.when(s["end"] <= seen(i), "").otherwise(
-        F.concat(F.substr("text", seen(i) + 1, F.greatest(s["start"] - seen(i), F.lit(0))), F.lit("["), F.upper(s["kind"]), F.lit("]")))
-    rest = F.substr("text", F.array_max(F.transform("spans", lambda s: s["end"])) + 1)
-    marked = replace_columns(docs, spans=spans)
-    clean = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.concat(F.array_join(F.transform("spans", piece), ""), rest))
-    return replace_columns(marked, text=clean).drop("spans")
+
+    def clean(found: Column, blocks: Column) -> Column:
+        seen = running(F.transform(found, lambda s: s["end"]), lambda a, v: F.greatest(a, v), F.lit(0))
+        piece = lambda s, at: F.when(s["end"] <= at, "").otherwise(
+            F.concat(part(blocks, at, F.greatest(s["start"] - at, F.lit(0))), F.lit("["), F.upper(s["kind"]), F.lit("]")))
+        rest = F.substr("text", F.array_max(F.transform(found, lambda s: s["end"])) + 1)
+        return F.concat(F.array_join(F.zip_with(found, seen, piece), ""), rest)
+
+    masked = let(spans, lambda found: let(text_blocks(F.col("text")), lambda blocks: clean(found, blocks)))
+    return replace_columns(docs, text=F.when(F.size("private_spans") == 0, F.col("text")).otherwise(masked))
 
 
 def private_data(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import cut_lineage, documents, replace_columns
+from thermocline.llm.common import boxed, cut_lineage, documents
 
 # The key's upper bits hash the text, so equal texts lie side by side; its lower
 # bits hash the id, so that a group of copies larger than a shard can be divided.
@@ -85,7 +85,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, tolerance: float = 0.002, r
     ``ranges`` key ranges (by default the session's shuffle partitions); since the
     rows below every range are known, places need no second pass.
     """
-    wide = replace_columns(docs, size=F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1, key=spread_key())
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    wide = boxed(docs, "size", "shard", "slot", size=size, key=spread_key(), id=F.col("doc_id"))
     keys = cut_lineage(wide.select("key", "size"))
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_shard = -(-ranges // shards)
@@ -104,10 +105,9 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, tolerance: float = 0.002, r
         shard = np.searchsorted(splitters[outer], key.to_numpy(), side="right")
         return pd.DataFrame({"range": at, "shard": shard, "base": first[at] - shard_start[shard]})
 
-    placed = replace_columns(wide, place=locate("key"))
-    order = Window.partitionBy("place.range").orderBy("key", "doc_id")
+    order = Window.partitionBy("place.range").orderBy("key", "id")
     slot = F.row_number().over(order) - 1 + F.col("place.base")
-    return replace_columns(placed, shard=F.col("place.shard"), slot=slot.cast("long")).drop("place", "key")
+    return wide.withColumn("place", locate("key")).select("row.*", "size", "place.shard", slot.cast("long").alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
