@@ -208,6 +208,15 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_with_a_shared_opening_are_told_apart(spark):
+    opening, ends = sentences(22, 1, 12)[0], sentences(23, 300, 12)
+    items = [f"{opening} {e}" for e in ends]
+    texts = [f"1 2 {items[7]} 3", " ".join(sentences(24, 20)) + f" {opening} " + " ".join(sentences(25, 20)), f"{items[3]} 4 5 {items[9]}", "Short", "not short"]
+    benchmark = spark.createDataFrame([*enumerate(items), (900, "short")], "item_id long, text string")
+    rows = decontamination.find_leaks(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 7), (1, 0), (2, 3), (2, 9), (3, 900)]
+
+
 def test_quotes_from_inside_benchmark_items_are_found(spark):
     items = [t[:n] for t, n in zip(sentences(20, 4, 80), (90, 150, 290, 400))]
     quotes = [(k, a, a + n) for k, item in enumerate(items) for n in (79, 130, 210) for a in range(0, len(item) - n + 1, 7)]

@@ -26,6 +26,7 @@ SEGMENT = 100
 # A quote of at least WINDOW + STEP - 1 characters holds a whole short segment, wherever it begins.
 WINDOW, STEP = 60, 20
 EDIT_SHARE = 0.06
+SHARED = 8
 BLOCK_CHARS = 2_000_000
 _SLICE_CHARS = 500_000
 _FILTER_BITS = 22
@@ -50,10 +51,15 @@ def grams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """The segments of one block of benchmark items and a sorted list of their q-grams."""
+    """The different segments of one block of benchmark items and a sorted list of their q-grams.
 
-    item: list[int]
-    offset: list[int]
+    ``owners`` has the items of each segment and where it begins in them, ``size`` the length of
+    each item, and ``short`` the items too short for a q-gram by their text.
+    """
+
+    owners: list[dict[int, int]]
+    size: dict[int, int]
+    short: dict[bytes, int]
     codes: list[np.ndarray]
     edits: np.ndarray
     least: np.ndarray
@@ -69,25 +75,44 @@ def index_items(items: list[tuple[int, str]], segment: int = SEGMENT, edit_share
     The long segments have ``segment`` to twice as many characters, the short ones
     ``WINDOW`` and begin every ``STEP``; a shorter item is one segment.
     A segment's edits are ``edit_share`` of its length, or fewer where the lemma
-    would ask for no common q-gram. Items shorter than a q-gram are left out.
+    would ask for no common q-gram. Segments that items share are kept once,
+    and those that hold much of what others have allow fewer edits.
     """
-    owner, offset, codes = [], [], []
+    known, owners, codes, length, short = {}, [], [], {}, {}
     for item, text in items:
         whole = folded(text)
+        length[item] = len(whole)
+        if len(whole) < Q:
+            short.setdefault(whole.tobytes(), item)
         for a, b in _cuts(len(whole), segment):
             if b - a >= Q:
-                owner.append(item)
-                offset.append(a)
-                codes.append(whole[a:b])
-    size = np.array([len(c) for c in codes], np.int64)
-    edits = np.minimum((edit_share * size).astype(np.int64), size // Q - 1)
+                k = known.setdefault(whole[a:b].tobytes(), len(codes))
+                if k == len(codes):
+                    codes.append(whole[a:b])
+                    owners.append({})
+                owners[k].setdefault(item, a)
     each = [grams(c) for c in codes]
     gram = np.concatenate([np.empty(0, np.uint32), *each])
+    segment = np.repeat(np.arange(len(codes)), [len(g) for g in each])
+    place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in each)])
+    # What many items share says nothing about one of them: a segment goes by its other q-grams, if it has any.
+    own = ~np.isin(gram, _shared_grams([grams(folded(text)) for _, text in items if len(text) >= Q]))
+    telling = np.bincount(segment, own, len(codes)).astype(np.int64)
+    own |= telling[segment] == 0
+    telling = np.bincount(segment, own, len(codes)).astype(np.int64)
+    size = np.array([len(c) for c in codes], np.int64)
+    edits = np.minimum(np.minimum((edit_share * size).astype(np.int64), size // Q - 1), (telling - 1) // Q)
+    gram, segment, place = gram[own], segment[own], place[own]
     order = np.argsort(gram, kind="stable")
     seen = np.zeros(1 << _FILTER_BITS, bool)
     seen[gram >> np.uint32(32 - _FILTER_BITS)] = True
-    place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in each)])
-    return Index(owner, offset, codes, edits, size + 1 - Q * (edits + 1), gram[order], np.repeat(np.arange(len(codes)), [len(g) for g in each])[order], place[order], seen)
+    return Index(owners, length, short, codes, edits, telling - Q * edits, gram[order], segment[order], place[order], seen)
+
+
+def _shared_grams(items: list[np.ndarray]) -> np.ndarray:
+    """The q-grams that more than ``SHARED`` items have."""
+    found, count = np.unique(np.concatenate([np.empty(0, np.uint32), *map(np.unique, items)]), return_counts=True)
+    return found[count > SHARED]
 
 
 def _cuts(size: int, segment: int) -> list[tuple[int, int]]:
@@ -178,6 +203,23 @@ def _covered(spans: Iterable[tuple[int, int, int]]) -> tuple[int, int]:
     return len(inside), edits
 
 
+def name_items(found: pd.DataFrame, index: Index) -> pd.DataFrame:
+    """The items that matching segments (row, segment, ...) stand for.
+
+    A segment that several items share counts for those of them that a segment of their
+    own has shown to be in the same text, or else for the least of them.
+    """
+    shown: dict[int, set[int]] = {}
+    for row, segment in zip(found["row"], found["segment"]):
+        if len(index.owners[segment]) == 1:
+            shown.setdefault(row, set()).update(index.owners[segment])
+    items = []
+    for row, segment in zip(found["row"], found["segment"]):
+        owners = index.owners[segment]
+        items.append([i for i in shown.get(row, ()) if i in owners] or [min(owners)])
+    return found.assign(item_id=pd.Series(items, index=found.index, dtype=object)).explode("item_id")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -186,7 +228,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     verbatim quote of 79 characters or more is found, and shorter items as a whole.
     Returns doc_id, item_id, start and end of the region from the first to the last
     matching segment, matched_share of the item's characters that matching segments
-    hold, and the edits in them, counted once where segments overlap. Null texts and items match nothing. The
+    hold, and the edits in them, counted once where segments overlap. A passage that several
+    items share doesn't tell them apart: a text that holds nothing else of them is reported
+    for the least one. Items below ten characters are found where they are the whole text.
+    Null texts and items match nothing, and repeated rows are reported each. The
     items go through in blocks of a bounded size, each against all documents.
     """
     small_batches(docs.sparkSession)
@@ -199,20 +244,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def leaks(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             index = shared.value
-            size: dict = {}
-            for item, offset, codes in zip(index.item, index.offset, index.codes):
-                size[item] = max(size.get(item, 0), offset + len(codes))
             for frame in frames:
                 rows = pd.DataFrame(search(frame["text"].tolist(), index), columns=["row", "segment", "start", "end", "edits"])
                 rows = rows.sort_values(["edits", "start"]).drop_duplicates(["row", "segment"])
-                rows["item_id"] = [index.item[s] for s in rows["segment"]]
-                rows["span"] = [(index.offset[s], index.offset[s] + len(index.codes[s]), e) for s, e in zip(rows["segment"], rows["edits"])]
+                rows = name_items(rows, index)
+                offsets = [index.owners[s][i] for s, i in zip(rows["segment"], rows["item_id"])]
+                rows["span"] = [(a, a + len(index.codes[s]), e) for a, s, e in zip(offsets, rows["segment"], rows["edits"])]
                 merged = rows.groupby(["row", "item_id"], as_index=False).agg(start=("start", "min"), end=("end", "max"), spans=("span", list))
                 covered = [_covered(s) for s in merged["spans"]]
-                merged["matched_share"] = [n / size[i] for (n, _), i in zip(covered, merged["item_id"])]
+                merged["matched_share"] = [n / index.size[i] for (n, _), i in zip(covered, merged["item_id"])]
                 merged["edits"] = [e for _, e in covered]
                 merged["doc_id"] = frame["doc_id"].to_numpy()[merged["row"].to_numpy(int)]
                 yield merged[["doc_id", "item_id", "start", "end", "matched_share", "edits"]]
+                if index.short:
+                    whole = [(k, len(t), index.short.get(folded(t).tobytes())) for k, t in enumerate(frame["text"]) if t is not None and len(t) < Q]
+                    same = [(frame["doc_id"].iloc[k], item, 0, n, 1.0, 0) for k, n, item in whole if item is not None]
+                    yield pd.DataFrame(same, columns=["doc_id", "item_id", "start", "end", "matched_share", "edits"])
 
         part = docs.select("doc_id", "text").mapInPandas(leaks, schema)
         found = part if found is None else found.unionByName(part)
