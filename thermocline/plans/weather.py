@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,9 +132,13 @@ def market_weather_lookup_build(spark: SparkSession, root: str, as_of: str = DEF
     return lookup_at(spark, root, _ts(as_of))
 
 
-def run_lookup_build(spark: SparkSession, root: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Build the lookup and store it by event date; a rerun replaces only its own dates."""
-    export_lookup(market_weather_lookup_build(spark, root, as_of), out_dir)
+def run_lookup_build(spark: SparkSession, root: str, out_dir: str, lookup: Callable[..., DataFrame] = market_weather_lookup_build,
+                     **params: str) -> DataFrame:
+    """Build a lookup and store it by event date; a rerun replaces only its own dates.
+
+    ``lookup`` is this one, :func:`market_weather_lookup_approx` or :func:`lookup_backfill`, and ``params`` are its own.
+    """
+    export_lookup(lookup(spark, root, **params), out_dir)
     return spark.read.parquet(out_dir)
 
 
