@@ -50,3 +50,9 @@ def test_repeated_passages_go(spark, length, shard_bytes):
     want = [(r[0], r[1], kept, edges) for r, (kept, edges) in zip(rows, plain_removal([r[1] for r in rows], length))]
     assert sorted(map(repr, want)) == sorted(repr((r.doc_id, r.text, bytes(r.kept), [[s.start, s.end] for s in r.removed])) for r in got)
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_marked_texts_are_all_kept(spark):
+    texts = spark.range(3000).selectExpr("unhex(md5(string(id))) AS id", "id AS data")
+    kept = {r.data for r in repeats.only_marked(texts, texts.where("data % 7 = 0")).collect()}
+    assert set(range(0, 3000, 7)) <= kept and len(kept) < 500

@@ -25,6 +25,7 @@ LENGTH = 400
 RUN_STEPS = 6
 SHARD_BYTES = 1_000_000
 ROUNDS = 8
+MARK_BITS = 24
 # Small enough for the working arrays to stay in a core's cache.
 _SLICE = 50_000
 # UTF-8 never has this byte.
@@ -81,6 +82,23 @@ def _cut_slice(part: list[bytes], starts: list[tuple[int, int]], length: int, ru
             yield text, a - int(begins[k]) + start, b - a, int(keys[a]), np.count_nonzero(hashes[a:b + width] == least[a]) > 1, hashlib.blake2b(data[a:b + length - 1], digest_size=16).digest()
 
 
+def only_marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose id isn't among ``ids``, by a bitmap of 2 MB, so that fewer texts move to a join."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << MARK_BITS)) + 1
+    marked = ids.select(place("id").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for bucket, bits in marked.toLocalIterator():
+        marks[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def is_marked(at: pd.Series) -> pd.Series:
+        bit = at.to_numpy() - 1
+        return pd.Series(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0)
+
+    return texts.where(is_marked(place("id")))
+
+
 def repeated_windows(texts: DataFrame, length: int = LENGTH, run_steps: int = RUN_STEPS, shard_bytes: int = SHARD_BYTES, round_: int = 0) -> DataFrame:
     """Stretches (id, first, end) of windows in ``texts`` (id, data) that begin an equal passage elsewhere too.
 
@@ -103,7 +121,7 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, run_steps: int = RU
     compared = kinds.where("kinds > 1 or again")
     ones = compared.select("line", "bytes").join(pieces, "line")
     places = ones.groupBy("id").agg(F.collect_list(F.struct("at", "n", "piece", "key", "bytes")).alias("places"))
-    wanted = texts.join(places.select("id"), "id", "left_semi").groupBy("id").agg(F.first("data").alias("data")).join(places, "id")
+    wanted = only_marked(texts, ones).join(places.select("id"), "id", "left_semi").groupBy("id").agg(F.first("data").alias("data")).join(places, "id")
     apart = wanted.select("data", F.explode("places").alias("p"))
     data = F.substring("data", F.col("p.at").cast("int") + 1, (F.col("p.n") + length - 1).cast("int"))
     small = F.lit(True) if round_ == ROUNDS else F.col("p.bytes") <= shard_bytes
