@@ -91,15 +91,17 @@ def test_envelopes_land_once(spark, scratch):
     rec = lambda t, raw: {"icaoId": "KSFO", "reportTime": t, "rawOb": raw}
     rows = [("p1", "2025-01-01T10:05:00Z", "obs", " Metar", "KSFO", "http://a", 7, [rec("2025-01-01T10:00:00Z", "B"), rec("2025-01-01T09:00:00Z", "A"), rec(None, "?")]),
             ("p2", "2025-01-02T11:05:00Z", None, "METAR", None, None, 2, [rec("2025-01-01T11:00:00Z", None)]),
-            ("p3", "2025-01-02T11:06:00Z", "obs", "METAR", "KSFO", "http://b", 1, [rec("2025-01-01T10:00:00Z", "B")])]
+            ("p3", "2025-01-02T11:06:00Z", "obs", "METAR", "KSFO", "http://b", 1, [rec("2025-01-01T10:00:00Z", "B")]),
+            ("p4", None, "obs", "METAR", "KOAK", "http://c", 1, [rec("2025-01-01T10:00:00Z", "C")])]
     env = spark.createDataFrame(rows, OBS_ENVELOPES)
     envelopes = P.envelopes_of(P.admit_new_records(P.poll_records(env, "metar")), "metar")
     lake = f"{scratch}/lake"
-    assert land_envelopes(envelopes, lake).count() == 2
+    assert land_envelopes(envelopes, lake).count() == 3
     changed = envelopes.withColumn("source", F.lit("changed"))
     assert land_envelopes(changed, lake).count() == 0
     got = sorted((r.poll_file, r.station, r.source, r.request_url, r.ingest_ts_utc, r.new_record_count, [x.rawOb for x in r.records]) for r in spark.read.parquet(lake).collect())
-    assert got == [("p1", "KSFO", "obs", "http://a", "2025-01-01T10:05:00Z", 3, ["?", "A", "B"]), ("p2", None, None, None, "2025-01-02T11:05:00Z", 1, [None])]
+    assert got == [("p1", "KSFO", "obs", "http://a", "2025-01-01T10:05:00Z", 3, ["?", "A", "B"]), ("p2", None, None, None, "2025-01-02T11:05:00Z", 1, [None]),
+                   ("p4", "KOAK", "obs", "http://c", None, 1, ["C"])]
 
 
 def test_landed_envelopes_hold_what_polls_admit(spark, root_mid):

@@ -89,14 +89,15 @@ def taf_columns(admitted: DataFrame) -> DataFrame:
 def envelopes_of(admitted: DataFrame, product: str) -> DataFrame:
     """One envelope per poll: what it asked, where and when, and its admitted records, oldest first and whole.
 
-    Records without a time come first, records of one time in the poll's order.
+    Records without a time come first, records of one time in the poll's order. Polls without a
+    landing time are filed under 1970.
     """
     item = F.struct(F.col("record_ts").isNotNull().alias("_timed"), F.col("record_ts").alias("_t"), F.col("record_pos").alias("_p"), F.col("rec").alias("r"))
     return (admitted.groupBy("file_path", "station", "source", "request_url", "ingest_ts_utc", "ingest_ts")
             .agg(F.array_sort(F.collect_list(item)).alias("_items"))
             .select(F.col("file_path").alias("poll_file"), F.lit(product).alias("product"), "station", "source", "request_url", "ingest_ts_utc",
                     F.size("_items").cast("int").alias("new_record_count"), F.transform("_items", lambda x: x["r"]).alias("records"),
-                    F.coalesce(F.to_date("ingest_ts"), F.lit("0001-01-01").cast("date")).alias("landed_on")))
+                    F.coalesce(F.to_date("ingest_ts"), F.lit("1970-01-01").cast("date")).alias("landed_on")))
 
 
 # Streaming form -------------------------------------------------------------------
