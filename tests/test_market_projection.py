@@ -35,7 +35,8 @@ def test_projection_adds_the_lookup_row_of_now(spark, root_small):
 
 @pytest.mark.parametrize("kind,floor,cap,want", [
     ("less", None, 70.0, [True, False, False]), ("greater", 70.0, None, [False, False, True]),
-    ("between", 69.0, 70.0, [True, True, False]), ("other", 1.0, 99.0, [None] * 3), ("less", 1.0, None, [None] * 3)])
+    ("between", 69.0, 70.0, [True, True, False]), ("other", 1.0, 99.0, [None] * 3), ("less", 1.0, None, [None] * 3),
+    ("between", 70.0, None, [None] * 3)])
 def test_strikes(spark, kind, floor, cap, want):
     df = spark.createDataFrame([(t, (kind, floor, cap)) for t in (69, 70, 71)],
                                "t int, m struct<strike_type string, floor_strike double, cap_strike double>")

@@ -21,8 +21,11 @@ from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermocline.functions import numeric as N
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("station_id", T.StringType()), T.StructField("obs_date_local", T.DateType()),
     T.StructField("source_file", T.StringType()), T.StructField("sensor_high_f", T.IntegerType()),
@@ -72,3 +75,18 @@ def spike_alerts(comparisons: DataFrame) -> DataFrame:
     cols = comparisons.select("station_id", "obs_date_local", "source_file", "sensor_high_f",
                               "occurrence_count", "official_high_f")
     return cols.groupBy("station_id", "obs_date_local").applyInPandas(_alerts_for_day, ALERT_SCHEMA)
+
+
+def alert_outcomes(alerts: DataFrame, observations: DataFrame) -> DataFrame:
+    """Whether and when the official observations of each alert's day reached the sensor's high.
+
+    ``observations`` are deduplicated ones, of all files. The moment may lie before the alert, as
+    observations can come late.
+    """
+    day = ["station_id", "obs_date_local"]
+    official = observations.select(*day, "obs_ts", N.official_f("temp_c").alias("_f"))
+    rows = alerts.select(*day, "source_file", "reason", "sensor_high_f").join(official, day, "left")
+    seen = rows.groupBy(*day, "source_file", "reason", "sensor_high_f").agg(
+        F.max("_f").alias("final_official_high_f"), F.min(F.when(F.col("_f") >= F.col("sensor_high_f"), F.col("obs_ts"))).alias("reached_at"))
+    return seen.select(*day, "source_file", "reason", "sensor_high_f", "final_official_high_f",
+                       F.col("reached_at").isNotNull().alias("confirmed"), "reached_at")

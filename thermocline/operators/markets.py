@@ -151,7 +151,8 @@ def fits_strikes(temp_f: Column, contract: Column) -> Column:
     kind = contract.strike_type
     return (F.when(kind == "less", temp_f < contract.cap_strike)
             .when(kind == "greater", temp_f > contract.floor_strike)
-            .when(kind == "between", temp_f.between(contract.floor_strike, contract.cap_strike)))
+            .when((kind == "between") & contract.floor_strike.isNotNull() & contract.cap_strike.isNotNull(),
+                  temp_f.between(contract.floor_strike, contract.cap_strike)))
 
 
 def with_prices(df: DataFrame, c: Column) -> DataFrame:

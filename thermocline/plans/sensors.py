@@ -134,6 +134,12 @@ def spike_alerts(spark: SparkSession, root: str) -> DataFrame:
     return AL.spike_alerts(compare_highs(spark, root))
 
 
+def spike_alert_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """For every alert, whether and when the official observations caught up with the sensor."""
+    staged = O.stage_observations(read_table(spark, root, "obs_envelopes"), read_table(spark, root, "stations"))
+    return AL.alert_outcomes(spike_alerts(spark, root), O.dedupe_observations(staged))
+
+
 def run_day_finalize(spark: SparkSession, root: str, store_dir: str, as_of: str = FINALIZE_AS_OF) -> DataFrame:
     """Write the final table of every finished station-day, then retire its snapshots.
 
