@@ -35,43 +35,31 @@ def distinct_terms(texts: list[str | None]) -> Iterator[np.ndarray]:
 def lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = COMMONEST) -> np.ndarray:
     """Hashes of the terms that between ``rarest`` and ``commonest`` of all documents hold.
 
-    A term as frequent as ``rarest`` in all documents is so in at least one
-    partition. So a first pass proposes each partition's frequent terms and a
-    second counts exactly those everywhere. There can be no more such terms than
-    a document has on average, divided by ``rarest``, however large the corpus is.
+    Tasks count their own documents, Spark adds the counts up, and only the band is
+    collected. There can be no more such terms than a document has on average,
+    divided by ``rarest``, however large the corpus is.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select("text")
 
-    def propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, counts, held, size, n = np.empty(0, np.uint64), np.empty(0, np.int64), [], 0, 0
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms, counts, held, size = np.empty(0, np.uint64), np.empty(0, np.int64), [], 0
         for frame in frames:
             for part in distinct_terms(frame["text"].tolist()):
                 held.append(part)
-                size, n = size + len(part), n + 1
+                size += len(part)
                 if size > _HELD:
                     terms, counts = _add(terms, counts, held)
                     held, size = [], 0
+                if len(terms) > 4 * _HELD:
+                    yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
+                    terms, counts = terms[:0], counts[:0]
         terms, counts = _add(terms, counts, held)
-        yield pd.DataFrame({"term": terms[counts >= rarest * n].view(np.int64)})
-
-    proposed = texts.mapInPandas(propose, "term long").distinct().toPandas()["term"].to_numpy(np.int64).view(np.uint64)
-    candidates = docs.sparkSession.sparkContext.broadcast(np.sort(proposed))
+        yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, n = candidates.value, 0
-        seen = np.zeros(len(known) + 1, np.int64)
-        for frame in frames:
-            for part in distinct_terms(frame["text"].tolist()):
-                seen[places(known, part)] += 1
-                n += 1
-        at = np.flatnonzero(seen[:-1])
-        yield pd.DataFrame({"at": np.append(at, -1), "n": np.append(seen[at], n)})
-
-    counts = texts.mapInPandas(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    total = counts.loc[counts["at"] < 0, "n"].sum()
-    band = counts[(counts["at"] >= 0) & (counts["n"] >= rarest * total) & (counts["n"] <= commonest * total)]
-    return np.sort(candidates.value[band["at"].to_numpy(np.int64)])
+    total = docs.count()
+    counted = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    band = counted.where((F.col("n") >= rarest * total) & (F.col("n") <= commonest * total)).select("term").toPandas()
+    return np.sort(band["term"].to_numpy(np.int64).view(np.uint64))
 
 
 def _add(terms: np.ndarray, counts: np.ndarray, held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
