@@ -51,16 +51,17 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
                         F.first(F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)).over(order).alias("system"))
     room = F.greatest(F.lit(budget - history) - F.col("system"), F.lit(1))
     first, last = F.floor(F.col("at") / room), F.floor((F.col("at") + F.col("tokens") - 1) / room)
-    spans = (sums.withColumn("span", 2 * first + (first != last).cast("int"))
-             .groupBy("conv_id", "span").agg(F.sort_array(F.collect_list(F.struct("n", "role", "shown", "at", "place", "chars"))).alias("fresh")))
-    along = Window.partitionBy("conv_id").orderBy("span")
-    opening = F.first(F.col("fresh")[0]).over(along)
-    near = spans.select("conv_id", "fresh", (F.row_number().over(along) - 1).alias("window"), F.lag("fresh").over(along).alias("previous"), opening.alias("opening"))
+    turn, along = F.struct("n", "role", "shown", "at", "place", "chars"), Window.partitionBy("conv_id").orderBy("at")
+    dealt = sums.withColumn("span", 2 * first + (first != last).cast("int"))
+    begins = ~F.lag("span").over(along).eqNullSafe(F.col("span"))
+    recent = F.when(begins, F.collect_list(turn).over(along.rangeBetween(-history, -1)))
+    spans = (dealt.select("conv_id", "span", turn.alias("turn"), recent.alias("recent"))
+             .groupBy("conv_id", "span").agg(F.sort_array(F.collect_list("turn")).alias("fresh"), F.first("recent", ignorenulls=True).alias("recent")))
+    in_order = Window.partitionBy("conv_id").orderBy("span")
+    near = spans.select("conv_id", "fresh", "recent", (F.row_number().over(in_order) - 1).alias("window"), F.first(F.col("fresh")[0]).over(in_order).alias("opening"))
     is_system = F.col("opening.role") == "system"
     kept = F.when((F.col("window") > 0) & is_system, F.array("opening")).otherwise(F.slice("fresh", 1, 0))
-    recent = F.filter(F.coalesce("previous", F.slice("fresh", 1, 0)),
-                      lambda t: (F.col("fresh")[0]["at"] - t["at"] <= history) & ~((t["n"] == 1) & is_system))
-    built = near.withColumn("repeated", F.concat(kept, recent))
+    built = near.withColumn("repeated", F.concat(kept, F.filter("recent", lambda t: ~((t["n"] == 1) & is_system))))
     start = F.length(F.array_join(F.col("repeated.shown"), "")) - F.col("fresh")[0]["place"]
     target = lambda t: (t["place"] + F.length(t["shown"]) - t["chars"] - len(END) + F.col("start")).cast("int")
     return built.withColumn("start", start).select(
