@@ -111,6 +111,26 @@ def test_chat_windows_read_back(spark):
         assert later.where(~F.startswith("formatted", F.lit("<|im_start|>system<|im_sep|>"))).isEmpty()
 
 
+def test_windows_repeat_all_history_that_fits(spark):
+    # Made-up turns of very different lengths; long ones fill windows of their own.
+    draw, history = random.Random(31), 40
+    turns = [(c, t, "system" if t == 0 and c % 2 else "user", "word " * draw.choice([0, 1, 3, 12, 90])) for c in range(12) for t in range(30)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = chat.format_windows(df, budget=120, history=history).orderBy("conv_id", "window").collect()
+    for c in range(12):
+        own = [t for t in turns if t[0] == c]
+        shown = [f"{chat.START}{role}{chat.MIDDLE}{text}{chat.END}" for _, _, role, text in own]
+        at = np.cumsum([0, *[len(re.findall(r"[a-z]+|[^\sa-z]", x)) for x in shown]])
+        done = 0
+        for r in (r for r in rows if r.conv_id == c):
+            before = [k for k in range(done) if at[done] - at[k] <= history and not (k == 0 and c % 2)]
+            repeated = ([0] if c % 2 and done else []) + before
+            start = "".join(shown[k] for k in repeated)
+            assert r.n_repeated == len(repeated) and r.formatted.startswith(start + shown[done])
+            done += r.formatted[len(start):].count(chat.START)
+        assert done == 30
+
+
 def test_packing_loses_nothing_and_wastes_little(spark, encode):
     texts = ODD + [t[:9 + 31 * i % 400] for i, t in enumerate(sentences(2, 200))] + [" ".join(sentences(3, 60))] * 3
     pieces = packing.token_pieces(frame(spark, texts).repartition(5), length=256, keep_ids=True)
@@ -167,6 +187,15 @@ def test_private_data_by_hand(spark):
     assert clean[:3] == ["[EMAIL],[EMAIL] [IP] 256.1.1.1", "card [CARD], not 4111 1111 1111 1112", "é [PHONE]!"] and clean[6] is None
 
 
+def test_lexicon_is_the_whole_band(spark, monkeypatch):
+    monkeypatch.setattr(term_fingerprints, "_HELD", 20)
+    texts = ODD + sentences(32, 60, 30) + ["rare once"]
+    hashed = [set(t.tolist()) for t in term_fingerprints.distinct_terms(texts)]
+    counts = {t: sum(t in h for h in hashed) for t in set().union(*hashed)}
+    want = sorted(t for t, n in counts.items() if 0.05 * len(texts) <= n <= 0.4 * len(texts))
+    assert term_fingerprints.lexicon(frame(spark, texts).repartition(7), 0.05, 0.4).tolist() == want != []
+
+
 def test_fingerprints_follow_likeness(spark):
     base = sentences(11, 120, 100)
     docs = frame(spark, base + ["", None])
@@ -190,6 +219,35 @@ def test_languages_are_told_apart(spark):
     assert language_id.identify_languages(frame(spark, ["a"]), labelled.limit(0)).first().lang_pred == "und"
 
 
+@pytest.mark.parametrize("capacity", [10**6, 60])
+def test_code_lengths_follow_the_longest_context(capacity):
+    # Made-up words in three scripts.
+    texts = {"a": ["the cat sat on the mat", "that hat"], "b": ["кот сел на мат", "the кот"], "c": ["猫が座った"]}
+    model = language_id.learn(texts, capacity)
+    pad = b" " * language_id.ORDER
+    joined = {k: pad + pad.join(t.encode() for t in v) for k, v in texts.items()}
+    count = lambda data, s: sum(data.startswith(s, i) for i in range(len(data) - len(s) + 1))
+    kept, floor = {b""}, 1
+    for length in range(1, language_id.ORDER + 2):
+        seen = {d[i:i + length] for d in joined.values() for i in range(len(d) - length + 1)}
+        totals = {s: sum(count(d, s) for d in joined.values()) for s in seen if s[:-1] in kept}
+        if len(totals) > capacity:
+            floor = max(floor, sorted(totals.values())[-capacity - 1] + 1)
+        kept |= {s for s, n in totals.items() if n >= floor}
+
+    def bits(data, context, byte):
+        here = {s[-1]: count(data, s) for s in kept if s and s[:-1] == context and count(data, s)}
+        weight = sum(here.values()) + len(here)
+        if byte in here:
+            return np.log2(weight / here[byte])
+        return (np.log2(weight / len(here)) if here else 0) + (bits(data, context[1:], byte) if context else 8)
+
+    for text in ("the hat sat", "кот", "猫 that", "\x01é", ""):
+        whole = pad + text.encode()
+        want = [sum(bits(joined[k], whole[p - language_id.ORDER:p], whole[p]) for p in range(len(pad), len(whole))) for k in "abc"]
+        assert language_id.text_bits(text, model) == pytest.approx(want, rel=1e-5)
+
+
 def test_copies_teach_a_language_once(spark):
     texts = sentences(21, 30)
     rows = [(t, "en") for t in texts for _ in range(20)]

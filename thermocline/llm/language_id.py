@@ -1,6 +1,6 @@
 """Language identification by prediction by partial matching.
 
-For each language a context tree over bytes, of order 0 to 2, is counted once and
+For each language a context tree over bytes, of order 0 to 4, is counted once and
 then frozen. A byte's code length follows from the longest context that has seen
 the byte; every longer context that has not adds the cost of its escape. A text
 belongs to the language that codes it in the fewest bits.
@@ -8,6 +8,8 @@ belongs to the language that codes it in the fewest bits.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,50 +17,93 @@ from pyspark.sql import functions as F
 
 from thermocline.llm.common import boxed, documents, is_held_out, small_batches, unit_hash
 
-SYMBOLS = 64
+ORDER = 4
+# Strings that a tree keeps of each length, the most frequent first; a context is deep only where it is common.
+CAPACITY = 20_000
 UNKNOWN = "und"
 _SLICE = 1_000_000
 
 
-def contexts(data: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """Number each byte together with the two before it; ``data`` must begin with two bytes of padding."""
-    s = symbol[data]
-    return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
+@dataclass
+class Level:
+    """Strings of one length, numbered from 1; 0 is a string that the trees do not hold.
+
+    ``child[parent * width + symbol]`` is the string that adds a symbol to one of the level before.
+    ``bits`` has the code length of each string's last byte after the others, by language, and
+    ``escape`` what it costs to leave each context of the level before.
+    """
+
+    child: np.ndarray
+    bits: np.ndarray
+    escape: np.ndarray
+
+
+@dataclass
+class Model:
+    languages: list[str]
+    symbol: np.ndarray
+    levels: list[Level]
 
 
-def code_lengths(counts: np.ndarray, rare: int) -> np.ndarray:
-    """Bits for each symbol after each pair of symbols, from counts of the triples.
+def learn(texts: dict[str, list[str]], capacity: int = CAPACITY) -> Model:
+    """Count the trees of all languages over common strings.
 
-    Escapes have the weight of the number of different symbols seen in a context.
-    Below order 0 all symbols are equally likely; the last stands for ``rare`` bytes
-    that share it and costs their choice on top.
+    Escapes have the weight of the number of different bytes seen in a context. Below
+    order 0 all bytes are equally likely.
     """
-    cube = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS).astype(np.float64)
-    bits = np.full(SYMBOLS, np.log2(SYMBOLS))
-    for seen in (cube.sum((0, 1)), cube.sum(0), cube):
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        weight = np.maximum(total + kinds, 1)
+    languages = sorted(texts)
+    pad = " " * ORDER
+    joined = [np.frombuffer(pad.join(["", *texts[x]]).encode("utf-8", "surrogatepass"), np.uint8) for x in languages]
+    present = np.unique(np.concatenate([np.empty(0, np.uint8), *joined]))
+    symbol, width = np.zeros(256, np.int32), len(present) + 1
+    symbol[present] = np.arange(1, width)
+    codes = [symbol[x] for x in joined]
+    nodes = [np.ones(len(x) + 1, np.int32) for x in codes]
+    bits = np.array([[0.0], [8.0]]).repeat(len(languages), axis=1)
+    child, suffix, floor, levels = None, None, 1, []
+    for length in range(1, ORDER + 2):
+        keys, size = [n[:-1] * width + c[length - 1:] for n, c in zip(nodes, codes)], len(bits) * width
+        total = sum((np.bincount(k, minlength=size) for k in keys), np.zeros(size, np.int64))
+        total[:width] = 0
+        if np.count_nonzero(total) > capacity:
+            # The bound never falls from one length to the next, so the end of a string that is kept is kept too.
+            floor = max(floor, int(np.partition(total, -capacity - 1)[-capacity - 1]) + 1)
+        kept = np.flatnonzero(total >= floor)
+        parent, last = kept // width, kept % width
+        counts = np.stack([np.bincount(k, minlength=size)[kept] for k in keys], axis=1) if keys else np.zeros((len(kept), 0))
+        by_context = lambda x: np.stack([np.bincount(parent, column, len(bits)) for column in x.T], axis=1) if keys else np.zeros((len(bits), 0))
+        kinds = by_context(counts > 0)
+        weight = np.maximum(by_context(counts) + kinds, 1)
         escape = np.where(kinds > 0, np.log2(weight / np.maximum(kinds, 1)), 0)
-        bits = np.where(seen > 0, np.log2(weight / np.maximum(seen, 1)), escape + bits)
-    bits[..., -1] += np.log2(max(rare, 1))
-    return bits.reshape(-1).astype(np.float32)
+        shorter = np.ones(len(kept), np.int64) if child is None else child[suffix[parent] * width + last]
+        own = np.where(counts > 0, np.log2(weight[parent] / np.maximum(counts, 1)), escape[parent] + bits[shorter])
+        child, suffix = np.zeros(size, np.int32), np.append(0, shorter)
+        child[kept] = np.arange(1, len(kept) + 1)
+        nodes = [child[k] for k in keys]
+        bits = np.concatenate([np.zeros((1, len(languages))), own])
+        levels.append(Level(child, bits.astype(np.float32), escape.astype(np.float32)))
+    return Model(languages, symbol, levels)
 
 
-def learn(texts: dict[str, list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, the symbol of each byte, and the code lengths [context and symbol, language]."""
-    joined = {lang: np.frombuffer("  ".join(["", *texts[lang]]).encode(), np.uint8) for lang in sorted(texts)}
-    frequent = np.argsort(-sum((np.bincount(x, minlength=256) / max(len(x), 1) for x in joined.values()), np.zeros(256)), kind="stable")
-    symbol = np.full(256, SYMBOLS - 1, np.int32)
-    symbol[frequent[:SYMBOLS - 1]] = np.arange(SYMBOLS - 1)
-    tables = [code_lengths(np.bincount(contexts(x, symbol), minlength=SYMBOLS**3), 257 - SYMBOLS) for x in joined.values()]
-    return list(joined), symbol, np.stack(tables, axis=1) if tables else np.zeros((SYMBOLS**3, 0), np.float32)
+def text_bits(text: str, model: Model) -> np.ndarray:
+    """The whole text's code length under every language."""
+    data = np.frombuffer(b" " * ORDER + text.encode("utf-8", "surrogatepass"), np.uint8)
+    return sum((_slice_bits(model.symbol[data[a:a + _SLICE + ORDER]], model) for a in range(0, len(data) - ORDER, _SLICE)), np.zeros(len(model.languages)))
 
 
-def text_bits(text: str, symbol: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The whole text's code length under every language."""
-    data = np.frombuffer(b"  " + text.encode("utf-8", "surrogatepass"), np.uint8)
-    return sum((np.take(table, contexts(data[a:a + _SLICE + 2], symbol), axis=0).sum(0, dtype=np.float64) for a in range(0, len(data) - 2, _SLICE)),
-               np.zeros(table.shape[1]))
+def _slice_bits(codes: np.ndarray, model: Model) -> np.ndarray:
+    """The code length of all bytes but the first ``ORDER``, which are context."""
+    width = len(model.levels[0].child) // 2
+    nodes = np.ones(len(codes) + 1, np.int32)
+    found = nodes[:len(codes) - ORDER]
+    bits, sums = np.array([[0.0], [8.0]]).repeat(len(model.languages), axis=1), np.zeros(len(model.languages))
+    for length, level in enumerate(model.levels, 1):
+        longer = level.child[nodes[:-1] * width + codes[length - 1:]]
+        first = ORDER + 1 - length
+        missing = longer[first:] == 0
+        sums += level.escape[nodes[:-1][first:][missing]].sum(0, dtype=np.float64) + bits[found[missing]].sum(0, dtype=np.float64)
+        nodes, found, bits = longer, longer[first:], level.bits
+    return sums + bits[found].sum(0, dtype=np.float64)
 
 
 def training_texts(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -84,15 +129,15 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(column: pd.Series) -> pd.DataFrame:
-        names, symbol, table = model.value
+        trees = model.value
         out = []
         for text in column:
-            if text is None or not names:
+            if text is None or not trees.languages:
                 out.append((UNKNOWN, 0.0))
                 continue
-            bits = text_bits(text, symbol, table)
+            bits = text_bits(text, trees)
             odds = np.exp2(np.maximum(bits.min() - bits, -1000))
-            out.append((names[int(bits.argmin())], float(1 / odds.sum())))
+            out.append((trees.languages[int(bits.argmin())], float(1 / odds.sum())))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
