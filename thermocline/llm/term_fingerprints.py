@@ -35,31 +35,44 @@ def distinct_terms(texts: list[str | None]) -> Iterator[np.ndarray]:
 def lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = COMMONEST) -> np.ndarray:
     """Hashes of the terms that between ``rarest`` and ``commonest`` of all documents hold.
 
-    Tasks count their own documents, Spark adds the counts up, and only the band is
-    collected. There can be no more such terms than a document has on average,
-    divided by ``rarest``, however large the corpus is.
+    Tasks first propose the terms that at least half of ``rarest`` of their own
+    documents hold. What they leave out adds up to less than that share of all
+    documents, so a term of the band still reaches half of ``rarest`` in the sum that
+    Spark makes of the proposals. A second pass counts exactly those terms. There can
+    be no more of them than a document has on average, divided by half of
+    ``rarest``, however large the corpus is and however it is partitioned.
     """
     small_batches(docs.sparkSession)
+    texts, total, half = docs.select("text"), docs.count(), rarest / 2
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, counts, held, size = np.empty(0, np.uint64), np.empty(0, np.int64), [], 0
+    def propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms, counts, held, size, n = np.empty(0, np.uint64), np.empty(0, np.int64), [], 0, 0
         for frame in frames:
             for part in distinct_terms(frame["text"].tolist()):
                 held.append(part)
-                size += len(part)
+                size, n = size + len(part), n + 1
                 if size > _HELD:
                     terms, counts = _add(terms, counts, held)
                     held, size = [], 0
-                if len(terms) > 4 * _HELD:
-                    yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
-                    terms, counts = terms[:0], counts[:0]
         terms, counts = _add(terms, counts, held)
-        yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
+        common = counts >= half * n
+        yield pd.DataFrame({"term": terms[common].view(np.int64), "n": counts[common]})
+
+    proposed = texts.mapInPandas(propose, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= half * total)
+    candidates = docs.sparkSession.sparkContext.broadcast(np.sort(proposed.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64)))
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = candidates.value
+        seen = np.zeros(len(known), np.int64)
+        for frame in frames:
+            for part in distinct_terms(frame["text"].tolist()):
+                seen[places(known, part)] += 1
+        at = np.flatnonzero(seen)
+        yield pd.DataFrame({"at": at, "n": seen[at]})
 
-    total = docs.count()
-    counted = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    band = counted.where((F.col("n") >= rarest * total) & (F.col("n") <= commonest * total)).select("term").toPandas()
-    return np.sort(band["term"].to_numpy(np.int64).view(np.uint64))
+    counted = texts.mapInPandas(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
+    band = counted.where((F.col("n") >= rarest * total) & (F.col("n") <= commonest * total)).toPandas()["at"].to_numpy(np.int64)
+    return candidates.value[np.sort(band)]
 
 
 def _add(terms: np.ndarray, counts: np.ndarray, held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
