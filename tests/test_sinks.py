@@ -1,6 +1,8 @@
 """Sinks and lake readers: round trips, partial replacement, first write wins, reruns."""
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ def test_upsert_replaces_only_touched_partitions(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [(1, "x"), (2, "z")]
 
 
+def test_small_partitions_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(64).selectExpr("id AS k", "'x' AS v")
+    sinks.upsert_partitions(rows, f"{scratch}/t", ["k"])
+    files = glob.glob(f"{scratch}/t/k=*/part-*.parquet")
+    assert len(files) == 64 and len({os.path.basename(f)[:10] for f in files}) > 1
+
+
 def test_insert_if_absent_first_write_wins(spark, scratch):
     path = f"{scratch}/s"
     first = sinks.insert_if_absent(spark.createDataFrame([(1, "a")], "k int, v string"), path, ["k"])
@@ -54,7 +63,6 @@ def test_day_finalize_rerun_is_noop(spark, root_small, scratch):
 
 
 def test_documents_reader(spark, scratch):
-    import os
     os.makedirs(f"{scratch}/docs", exist_ok=True)
     # Made-up files: one bulletin and a state marker that must be skipped.
     open(f"{scratch}/docs/a.txt", "w").write("FXUS66 KMTR 232320\nline two\n")
@@ -65,7 +73,6 @@ def test_documents_reader(spark, scratch):
 
 def test_json_lake_aligns_columns(spark, scratch):
     import json
-    import os
 
     from thermocline.schemas import OBS_ENVELOPES
     os.makedirs(f"{scratch}/lake/a", exist_ok=True)
@@ -83,7 +90,6 @@ def test_json_lake_aligns_columns(spark, scratch):
 
 
 def test_snapshot_reader_cleans_values(spark, scratch):
-    import os
     d = f"{scratch}/snaps/station_id=QAAA/obs_date_local=2025-11-03/snapshot=s1"
     os.makedirs(d, exist_ok=True)
     # Made-up snapshot with padded, fractional, blank and broken values, plus a state file to skip.
