@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
+from thermocline.operators import sensors as SN
 from thermocline.plans import sensors as SP
 from thermocline.plans import sensors_sql as SQL
+from thermocline.schemas import SENSOR_READINGS
 
 JOBS = [
     ("normalize_sensor_units", SP.normalize_sensor_units, SQL.NORMALIZE_SENSOR_UNITS),
@@ -19,3 +22,23 @@ JOBS = [
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
 def test_matches_reference_sql(spark, root_small, name, job, sql):
     assert assert_same(job(spark, root_small), duck(root_small), sql) > 0
+
+
+def test_file_units_follow_from_the_exact_median(spark):
+    # Made-up readings without units: two values on each side of a limit, one more below it, no value, and no file name.
+    files = {"kelvin": [100.0, 199.0, 202.0, 300.0], "tenths": [100.0, 199.0, 200.5, 300.0], "celsius": [10.0, -79.0, 300.0], "empty": [None], None: [-90.0]}
+    rows = [(f, "Q", 0, v, None, None, None) for f, values in files.items() for v in values]
+    decoded = SN.normalize_sensor_units(spark.createDataFrame(rows, SENSOR_READINGS))
+    by = {"kelvin": lambda v: v - 273.15, "tenths": lambda v: v / 10, "celsius": lambda v: v, "empty": lambda v: v, None: lambda v: v / 10}
+    assert sorted(((r.source_file or "", r.temp_c or 0) for r in decoded.collect())) == sorted((f or "", by[f](v) or 0) for f, values in files.items() for v in values)
+    # The readings are neither sorted nor moved by file for it.
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Repartition" not in plan
+
+
+def test_file_names_are_parsed_once_a_file(spark):
+    rows = [(f"mesonet/f/20251101_{hour:02d}00.nc", "Q", 0, 1.0, None, None, None) for hour in (1, 2, 2, 3)] + [("other", "Q", 0, 1.0, None, None, None)]
+    known = SN.available_by(spark.createDataFrame(rows, SENSOR_READINGS), F.lit("2025-11-01T03:00:00Z").cast("timestamp"))
+    assert [r.source_file[-7:] for r in known.orderBy("source_file").collect()] == ["0100.nc", "0200.nc", "0200.nc"]
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_extract") < plan.index("Aggregate")
