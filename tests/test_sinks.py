@@ -26,6 +26,15 @@ def test_small_partitions_are_written_by_several_tasks(spark, scratch):
     assert len(files) == 64 and len({os.path.basename(f)[:10] for f in files}) > 1
 
 
+def test_only_the_days_asked_for_are_read(spark, scratch):
+    rows = spark.sql("SELECT 's' || id % 3 AS s, date_add(DATE'2025-11-01', CAST(id / 3 AS INT)) AS d, id AS v FROM range(12)")
+    sinks.upsert_partitions(rows, f"{scratch}/t", ["s", "d"])
+    read = lambda *days: sinks.read_stored_days(spark, f"{scratch}/t", "d", days)
+    got = read(dt.date(2025, 11, 2), dt.date(2025, 12, 1))
+    assert sorted(map(tuple, got.select("s", "d", "v").collect())) == [(f"s{i}", dt.date(2025, 11, 2), 3 + i) for i in range(3)]
+    assert len(got.inputFiles()) == 3 and read(dt.date(2025, 12, 1)) is None
+
+
 def test_insert_if_absent_first_write_wins(spark, scratch):
     path = f"{scratch}/s"
     first = sinks.insert_if_absent(spark.createDataFrame([(1, "a")], "k int, v string"), path, ["k"])
