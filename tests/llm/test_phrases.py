@@ -65,3 +65,16 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r = 99_999_999_999_999, 99_999_999_999_999, 99_999_999_999_998
     found = spark.range(1).select(phrases.score(F.lit(a), F.lit(l), F.lit(r))).first()[0]
     assert found == 10**6 * a * a // (l * r)
+
+
+def test_frequent_runs_are_counted_in_one_place(spark):
+    rows = [("en", f"new york city w{i}. new york x{i}") for i in range(60)] + [("fr", "new york city")] * 9
+    texts = spark.createDataFrame(rows, "lang string, text string").repartition(12)
+    words = phrases.count_words(texts).where("n >= 10").toPandas()
+    known = np.sort(words["hash"].to_numpy().view(np.uint64))
+    share = spark.sparkContext.broadcast
+    pairs = phrases.longer_runs(texts, 2, 10, share(known), None, 5)
+    triples = phrases.longer_runs(texts, 3, 10, share(known), share(phrases.mark(pairs)), 5)
+    name = dict(zip(words["hash"], words["word"]))
+    assert sorted((name[r.w0], name[r.w1], r.n) for r in pairs.collect()) == [("new", "york", 120), ("york", "city", 60)]
+    assert [(name[r.w0], name[r.w1], name[r.w2], r.n) for r in triples.collect()] == [("new", "york", "city", 60)]

@@ -1,25 +1,27 @@
 """Phrases whose words occur together more often than their parts explain.
 
 Only phrases with a least number of occurrences matter, but most word runs of a corpus
-occur once. So the runs are dealt by hash, and each part keeps a Misra-Gries summary of
-its runs. A summary with more counters than the part's occurrences divided by the
-least number can't lose a run that frequent. What survives is marked in a bitmap
-of bounded size, and a second pass over the texts counts the marked runs exactly.
+occur once. A run can't be more frequent than its parts. So the words are counted first, then
+runs of two frequent words, then runs of three whose first and last two words are frequent, and so on.
+Runs are dealt by hash as numbers of frequent words, so each is counted, exactly, in one place,
+and only the frequent ones ever become text.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermocline.llm.common import cut_lineage, documents, mix, small_batches, split_words
+from thermocline.llm.common import Words, cut_lineage, documents, mix, small_batches, split_words
 
 UNKNOWN = "und"
-PART_BYTES = 64_000_000
+PART_RUNS = 4_000_000
 MARKS = (16, 27)
 _HELD = 4_000_000
 _BREAK = np.zeros(256, bool)
@@ -29,25 +31,27 @@ _BETWEEN[list(b" \t")] = True
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_runs(frame: pd.DataFrame, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
-    """Runs of 1 to ``longest`` words of the texts in ``frame`` (lang, text), slice by slice.
+def placed_words(frame: pd.DataFrame) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of the texts in ``frame`` (lang, text), slice by slice.
 
-    Yields the words, the row of each, and for every length the first word and the
-    hash of each run. Runs of different languages never share a hash.
+    Yields the words, the row and the hash of each, and whether the next word follows it in the same
+    piece of text. Words of different languages never share a hash.
     """
     salts = pd.util.hash_array(frame["lang"].to_numpy(object), categorize=True)
     for words in split_words(frame["text"].tolist(), _BETWEEN):
         row = np.repeat(np.arange(len(words.text_ends) - 1), np.diff(words.text_ends)) + words.first
         stops = np.cumsum(_BREAK[words.raw])
-        joined = (row[1:] == row[:-1]) & (stops[words.starts[1:]] == stops[words.ends[:-1]- 1]) if len(row) else np.zeros(0, bool)
-        first, hashes = np.arange(len(row)), mix(words.hashes ^ salts[row])
-        runs = [(first, hashes)]
-        for k in range(1, longest):
-            on = first + k - 1 < len(joined)
-            on[on] = joined[first[on] + k - 1]
-            first, hashes = first[on], mix(hashes[on] * _FACTOR + words.hashes[first[on] + k])
-            runs.append((first, hashes))
-        yield words, row, runs
+        joined = np.zeros(len(row), bool)
+        joined[:-1] = (row[1:] == row[:-1]) & (stops[words.starts[1:]] == stops[words.ends[:-1] - 1])
+        yield words, row, mix(words.hashes ^ salts[row]), joined
+
+
+def run_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of runs from those of their first words, their second words and so on."""
+    hashes = words[0]
+    for following in words[1:]:
+        hashes = mix(hashes * _FACTOR + following)
+    return hashes
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -55,35 +59,52 @@ def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def tally(texts: DataFrame, longest: int, parts: int) -> DataFrame:
-    """Occurrences of words by language (part null) and of runs by part (lang null)."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """Occurrences of every word in a language: lang, word, hash, n."""
+
+    def table(keys: np.ndarray, counts: np.ndarray, at: np.ndarray, said: list[tuple[str, str]]) -> pd.DataFrame:
+        order = np.argsort(at)
+        return pd.DataFrame(said, columns=["lang", "word"]).assign(hash=keys[order].view(np.int64), n=counts[order])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        said: dict[str, int] = {}
-        held = np.zeros(parts, np.int64)
+        keys, counts, at, said = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
         for frame in frames:
-            for words, _, runs in word_runs(frame, longest):
-                for lang, n in zip(frame["lang"].iloc[words.first:], np.diff(words.text_ends).tolist()):
-                    said[lang] = said.get(lang, 0) + n
-                held += sum(np.bincount(part_of(h, parts), minlength=parts) for _, h in runs)
-        used = np.flatnonzero(held)
-        yield pd.DataFrame({"lang": list(said), "part": pd.array([None] * len(said), "Int64"), "n": list(said.values())})
-        yield pd.DataFrame({"lang": [None] * len(used), "part": pd.array(used, "Int64"), "n": held[used]})
+            langs = frame["lang"].tolist()
+            for words, row, hashes, _ in placed_words(frame):
+                text = words.raw.tobytes()
+                own, where, n = np.unique(hashes, return_index=True, return_counts=True)
+                near = np.searchsorted(keys, own)
+                known = np.zeros(len(own), bool)
+                inside = near < len(keys)
+                known[inside] = keys[near[inside]] == own[inside]
+                counts[near[known]] += n[known]
+                begin = where[~known]
+                new = np.arange(len(said), len(said) + len(begin))
+                said += [(langs[r], text[a:b].decode("utf-8", "replace")) for r, a, b in zip(row[begin].tolist(), words.starts[begin].tolist(), words.ends[begin].tolist())]
+                keys, counts, at = (np.insert(old, near[~known], x) for old, x in ((keys, own[~known]), (counts, n[~known]), (at, new)))
+            if len(said) > _HELD // 8:
+                yield table(keys, counts, at, said)
+                keys, counts, at, said = keys[:0], counts[:0], at[:0], []
+        yield table(keys, counts, at, said)
 
-    return cut_lineage(texts.mapInPandas(count, "lang string, part long, n long").groupBy("lang", "part").agg(F.sum("n").alias("n")))
+    counted = texts.mapInPandas(count, "lang string, word string, hash long, n long")
+    return counted.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
 
 
 class Summary:
-    """A Misra-Gries summary: no count is too high, and none is too low by more than ``error``."""
+    """A Misra-Gries summary: no count is too high, and none is too low by more than ``error``.
+
+    With room for all keys the counts are exact.
+    """
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, kind: type | str = np.uint64):
         self.capacity, self.error = capacity, 0
-        self.keys, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.keys, self.counts = np.empty(0, kind), np.empty(0, np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.waiting.append((keys, counts))
-        if sum(len(k) for k, _ in self.waiting) > max(self.capacity, 100_000):
+        if sum(len(k) for k, _ in self.waiting) > max(min(self.capacity, PART_RUNS), 100_000):
             self.merge()
 
     def merge(self) -> None:
@@ -99,120 +120,116 @@ class Summary:
             self.keys, self.counts, self.error = self.keys[kept], self.counts[kept] - least, self.error + int(least)
 
 
-def frequent_marks(texts: DataFrame, longest: int, least: int, masses: dict[int, int], parts: int) -> np.ndarray:
-    """A bitmap over the upper bits of hashes that has every run with ``least`` occurrences or more, and few others."""
-    bits = int(np.clip(int(sum(masses.values()) // 8).bit_length(), *MARKS))
-    capacity = {part: mass // least + 1 for part, mass in masses.items()}
+def longer_runs(texts: DataFrame, size: int, least: int, known: Broadcast, shorter: Broadcast | None, parts: int) -> DataFrame:
+    """Runs of ``size`` words with ``least`` occurrences or more: the words' hashes w0, w1 and so on, the run's own hash, n.
+
+    ``known`` has the hashes of all frequent words in order, ``shorter`` a bitmap of the frequent runs with one word less
+    (None: single words).
+    """
+    kind = np.uint64 if size == 2 else f"S{4 * size}"
+
+    def numbers(frame: pd.DataFrame) -> Iterator[np.ndarray]:
+        """For each run that can be frequent, the places of its words in ``known``."""
+        for _, _, hashes, joined in placed_words(frame):
+            place = np.minimum(np.searchsorted(known.value, hashes), len(known.value) - 1)
+            frequent = known.value[place] == hashes
+            on = joined & frequent
+            on[:-1] &= frequent[1:]
+            first = np.flatnonzero(on)
+            for k in range(2, size):
+                if k == size - 1:
+                    first = first[is_marked(run_hashes([hashes[first + i] for i in range(k)]), shorter.value)]
+                first = first[:-1][np.diff(first) == 1]
+            yield np.stack([place[first + i] for i in range(size)], axis=1).astype(np.uint32)
 
     def send(held: list[np.ndarray]) -> pd.DataFrame:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        part, rows = part_of(keys, parts), []
-        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        keys, counts = np.unique(np.concatenate(held).view(kind).ravel(), return_counts=True)
+        part = part_of(run_hashes(list(known.value[keys.view(np.uint32).reshape(-1, size).T])), parts)
+        order = np.argsort(part, kind="stable")
+        part, keys, counts = part[order], keys[order], counts[order]
+        cuts, rows = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part)), []
         for a, b in zip(cuts[:-1], cuts[1:]):
             once = counts[a:b] == 1
             rows.append((part[a], keys[a:b][once].tobytes(), keys[a:b][~once].tobytes(), counts[a:b][~once].astype(np.uint32).tobytes()))
         return pd.DataFrame(rows, columns=["part", "once", "keys", "counts"])
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
+        held = []
         for frame in frames:
-            for _, _, runs in word_runs(frame, longest):
-                held += [h for _, h in runs]
-                size += sum(len(h) for _, h in runs)
-                if size > _HELD:
+            for runs in numbers(frame):
+                held.append(runs)
+                if sum(map(len, held)) > _HELD // 2:
                     yield send(held)
-                    held, size = [], 0
-        if size:
+                    held = []
+        if held:
             yield send(held)
 
-    def marks(part: int, summary: Summary) -> pd.DataFrame:
+    def frequent(summary: Summary) -> pd.DataFrame:
         summary.merge()
-        found = summary.keys[summary.counts + summary.error >= least] >> np.uint64(64 - bits)
-        first = int(found[0]) // 8 if len(found) else 0
-        flags = np.zeros((int(found[-1]) // 8 - first + 1) * 8 if len(found) else 0, bool)
-        flags[found.astype(np.int64) - first * 8] = True
-        return pd.DataFrame({"first": [first], "marks": [np.packbits(flags).tobytes()]})
+        found = summary.counts >= least
+        words = known.value[summary.keys[found].view(np.uint32).reshape(-1, size).T]
+        return pd.DataFrame({f"w{i}": w.view(np.int64) for i, w in enumerate(words)} | {"run": run_hashes(list(words)).view(np.int64), "n": summary.counts[found]})
 
-    def survive(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, summary = None, None
         for frame in frames:
             for of, once, keys, counts in frame.itertuples(index=False):
                 if of != part:
                     if summary:
-                        yield marks(part, summary)
-                    part, summary = of, Summary(capacity[of])
-                once = np.frombuffer(once, np.uint64)
+                        yield frequent(summary)
+                    part, summary = of, Summary(sys.maxsize, kind)
+                once = np.frombuffer(once, kind)
                 summary.add(once, np.ones(len(once), np.int64))
-                summary.add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
+                summary.add(np.frombuffer(keys, kind), np.frombuffer(counts, np.uint32).astype(np.int64))
         if summary:
-            yield marks(part, summary)
+            yield frequent(summary)
 
     dealt = texts.mapInPandas(deal, "part long, once binary, keys binary, counts binary")
-    found = dealt.repartition(parts, "part").sortWithinPartitions("part").mapInPandas(survive, "first long, marks binary")
-    bitmap = np.zeros((1 << bits) // 8, np.uint8)
-    for first, part in found.toLocalIterator():
-        own = np.frombuffer(part, np.uint8)
-        bitmap[first:first + len(own)] |= own
-    return bitmap
-
-
-def spaced(words: bytes) -> str:
-    """Words with single spaces between them."""
-    text = words.decode("utf-8", "replace").replace("\t", " ")
-    return " ".join(filter(None, text.split(" "))) if "  " in text else text
-
+    schema = ", ".join(f"w{i} long" for i in range(size)) + ", run long, n long"
+    return cut_lineage(dealt.repartition(parts, "part").sortWithinPartitions("part").mapInPandas(add_up, schema))
 
-def count_marked(texts: DataFrame, longest: int, bitmap: np.ndarray) -> DataFrame:
-    """Exact occurrences of the marked runs: lang, words, phrase, n."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
-    shift = np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
 
-    def table(keys: np.ndarray, counts: np.ndarray, at: np.ndarray, said: list[tuple[str, int, str]]) -> pd.DataFrame:
-        return pd.DataFrame(said, columns=["lang", "words", "phrase"]).assign(n=counts[np.argsort(at)])
+def mark(runs: DataFrame) -> np.ndarray:
+    """A bitmap over the upper bits of the runs' hashes."""
+    bits = int(np.clip((16 * runs.count()).bit_length(), *MARKS))
+    at = runs.select((F.shiftrightunsigned("run", 64 - bits) + 1).alias("at"))
+    marked = at.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    bitmap = np.zeros((1 << bits) // 8, np.uint8)
+    for bucket, part in marked.toLocalIterator():
+        bitmap[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bitmap
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bitmap = shared.value
-        keys, counts, at, said = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
-        for frame in frames:
-            langs = frame["lang"].tolist()
-            for words, row, runs in word_runs(frame, longest):
-                text = words.raw.tobytes()
-                for size, (first, hashes) in enumerate(runs, 1):
-                    place = (hashes >> shift).astype(np.int64)
-                    marked = (bitmap[place >> 3] << (place & 7).astype(np.uint8) & 128) > 0
-                    own, where, n = np.unique(hashes[marked], return_index=True, return_counts=True)
-                    near = np.searchsorted(keys, own)
-                    known = np.zeros(len(own), bool)
-                    inside = near < len(keys)
-                    known[inside] = keys[near[inside]] == own[inside]
-                    counts[near[known]] += n[known]
-                    begin = first[marked][where[~known]]
-                    new = np.arange(len(said), len(said) + len(begin))
-                    said += [(langs[r], size, spaced(text[a:b])) for r, a, b in zip(row[begin], words.starts[begin], words.ends[begin + size - 1])]
-                    keys, counts, at = (np.insert(old, near[~known], x) for old, x in ((keys, own[~known]), (counts, n[~known]), (at, new)))
-            if len(said) > _HELD // 8:
-                yield table(keys, counts, at, said)
-                keys, counts, at, said = keys[:0], counts[:0], at[:0], []
-        yield table(keys, counts, at, said)
 
-    counted = texts.mapInPandas(count, "lang string, words int, phrase string, n long")
-    return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+def is_marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    place = (hashes >> np.uint64(65 - (len(bitmap) * 8).bit_length())).astype(np.int64)
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1) > 0
 
 
 def frequent_runs(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Runs of 1 to ``longest`` words found ``least`` times or more in a language, and all words of each language.
 
-    The first table has lang, words, phrase and n, the second lang and n.
+    The first table has lang, words, phrase and n, the second lang and n. The hashes of the frequent words, 8 bytes
+    each, are sent to all tasks.
     """
     spark = docs.sparkSession
     small_batches(spark)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
-    said = tally(texts, longest, parts)
-    masses = {r.part: r.n for r in said.where("part is not null").toLocalIterator()}
-    counted = count_marked(texts, longest, frequent_marks(texts, longest, least, masses, parts))
-    return cut_lineage(counted.where(F.col("n") >= least)), said.where("part is null").select("lang", "n")
+    words = cut_lineage(count_words(texts))
+    said = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (words.agg(F.sum("n")).first()[0] or 0) // PART_RUNS + 1)
+    words = words.where(F.col("n") >= least)
+    hashes = np.sort(words.select("hash").toArrow()["hash"].to_numpy().view(np.uint64))
+    found = words.select("lang", F.lit(1).alias("words"), F.col("word").alias("phrase"), "n")
+    known, shorter = spark.sparkContext.broadcast(hashes), None
+    for size in range(2, longest + 1 if len(hashes) else 2):
+        runs = longer_runs(texts, size, least, known, shorter, parts)
+        named = runs
+        for i in range(size):
+            named = named.join(words.select(F.col("hash").alias(f"w{i}"), F.col("word").alias(f"word{i}"), F.col("lang").alias(f"lang{i}")), f"w{i}")
+        found = found.unionByName(named.select(F.col("lang0").alias("lang"), F.lit(size).alias("words"), F.concat_ws(" ", *[f"word{i}" for i in range(size)]).alias("phrase"), "n"))
+        if size < longest:
+            shorter = spark.sparkContext.broadcast(mark(runs))
+    return cut_lineage(found), said
 
 
 def score(whole: Column, left: Column, right: Column) -> Column:
