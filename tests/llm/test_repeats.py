@@ -56,3 +56,16 @@ def test_marked_texts_are_all_kept(spark):
     texts = spark.range(3000).selectExpr("unhex(md5(string(id))) AS id", "id AS data")
     kept = {r.data for r in repeats.only_marked(texts, texts.where("data % 7 = 0")).collect()}
     assert set(range(0, 3000, 7)) <= kept and len(kept) < 500
+
+
+def test_passage_in_many_texts_is_settled_in_three_cuts(spark, monkeypatch):
+    cuts, cut = [], repeats.repeated_windows
+    monkeypatch.setattr(repeats, "repeated_windows", lambda *a, **k: cuts.append(a) or cut(*a, **k))
+    draw = random.Random(2)
+    word = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    passage = word(90)
+    texts = [word(draw.randint(0, 50)) + passage[draw.randint(0, 3):] + word(draw.randint(0, 50)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = repeats.remove_repeats(docs, 40, run_steps=3, shard_bytes=900).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), [[s.start, s.end] for s in r.removed]) for r in got] == plain_removal(texts, 40)
+    assert len(cuts) == 3
