@@ -69,3 +69,11 @@ def test_passage_in_many_texts_is_settled_in_three_cuts(spark, monkeypatch):
     got = repeats.remove_repeats(docs, 40, run_steps=3, shard_bytes=900).orderBy("doc_id").collect()
     assert [(bytes(r.kept), [[s.start, s.end] for s in r.removed]) for r in got] == plain_removal(texts, 40)
     assert len(cuts) == 3
+
+
+def test_copies_of_a_piece_get_one_stretch_each(spark):
+    pieces = spark.range(50).selectExpr("id", "id * 10 AS at", "'common' AS piece").union(spark.sql("SELECT 99L, 7L, 'single'"))
+    windows = [("common", k, k + 1) for k in range(30)] + [("common", 0, 30), ("single", 0, 2), ("single", 1, 5), ("single", 6, 8)]
+    found = spark.createDataFrame(windows, "piece string, first long, end long")
+    want = [(k, k * 10, k * 10 + 30) for k in range(50)] + [(99, 7, 12), (99, 13, 15)]
+    assert sorted(map(tuple, repeats.placed(pieces, found).collect())) == want
